@@ -132,3 +132,18 @@ def time_to_first_claim_survival(spark: SparkSession, base: str,
     return timeline.time_to_first_claim_survival(
         read_table(spark, base, "policies"), read_table(spark, base, "claims"), as_of
     )
+
+
+def claim_status_as_of(spark: SparkSession, base: str,
+                       as_of: str = "2026-06-30 23:59:59.999999") -> DataFrame:
+    """Point-in-time claim state from the event feed."""
+    from claimflow.operators.events import claim_status_as_of as state_as_of
+
+    return state_as_of(read_table(spark, base, "claim_events"), as_of)
+
+
+def claims_vs_events_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Claims whose table status disagrees with the event feed."""
+    from claimflow.operators.events import claims_vs_events
+
+    return claims_vs_events(read_table(spark, base, "claims"), read_table(spark, base, "claim_events"))
