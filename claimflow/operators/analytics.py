@@ -26,14 +26,11 @@ STANDARD_CLAIM_TYPES = {
     "Water Damage": "water_damage",
 }
 
-_ONE = F.lit(1)
-
-
 def approval_rate_by_region(silver: DataFrame) -> DataFrame:
     """Per title-cased policy region (NULL its own group): total claims, approved claims
     and the approval percentage rounded half-up to 2 decimals."""
     agg = silver.groupBy(title_case("policy_region").alias("region")).agg(
-        F.count(_ONE).alias("total_claims"),
+        F.count(F.lit(1)).alias("total_claims"),
         F.count_if(F.col("claim_status") == "Approved").cast("long").alias("approved_claims"),
     )
     return agg.select(
@@ -44,7 +41,7 @@ def approval_rate_by_region(silver: DataFrame) -> DataFrame:
 
 def risk_mix_by_policy_type(silver: DataFrame) -> DataFrame:
     """Claims per (policy type, risk category) and their share of the policy type."""
-    counts = silver.groupBy("policy_type", "risk_category").agg(F.count(_ONE).alias("claims"))
+    counts = silver.groupBy("policy_type", "risk_category").agg(F.count(F.lit(1)).alias("claims"))
     per_type = Window.partitionBy("policy_type")
     return counts.select(
         "policy_type", "risk_category", "claims",
@@ -62,7 +59,7 @@ def claims_cube_region_type_status(silver: DataFrame) -> DataFrame:
     )
     return cube.agg(
         F.grouping_id().cast("int").alias("grouping_level"),
-        F.count(_ONE).alias("claims"),
+        F.count(F.lit(1)).alias("claims"),
         F.sum("claim_amount").cast("decimal(22,2)").alias("total_amount"),
     ).select("region", "claim_type", "claim_status", "grouping_level", "claims", "total_amount")
 
@@ -88,7 +85,7 @@ def policyholder_claim_summary(silver: DataFrame) -> DataFrame:
     first and last claim dates."""
     owned = silver.filter(F.col("customer_id").isNotNull())
     return owned.groupBy("customer_id").agg(
-        F.count(_ONE).alias("claims"),
+        F.count(F.lit(1)).alias("claims"),
         F.count_distinct("policy_id").alias("policies"),
         F.coalesce(
             F.sum(F.when(F.col("claim_status") == "Approved", F.col("claim_amount"))),
@@ -116,7 +113,7 @@ def top_policies_by_claim_count(claims: DataFrame, n: int = 20) -> DataFrame:
         dedup_rows(claims)
         .filter(F.col("policy_id").isNotNull())
         .groupBy("policy_id")
-        .agg(F.count(_ONE).alias("claims"))
+        .agg(F.count(F.lit(1)).alias("claims"))
     )
     return top_n(counts, "claims", "policy_id", n).select("policy_id", "claims", "rank")
 
@@ -145,7 +142,7 @@ def nearest_rank_percentiles(df: DataFrame, group: str, value: str,
     per-group running sum runs over distinct values only - bounded by the value domain
     (cents), not by the number of rows, even for a group holding most of the data.
     """
-    counts = df.groupBy(group, value).agg(F.count(_ONE).alias("__c"))
+    counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("__c"))
     running = Window.partitionBy(group).orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -184,7 +181,7 @@ def approx_claim_amount_quantiles(claims: DataFrame, accuracy: int = 10000) -> D
     summary (rank error about n / accuracy); the row count is exact."""
     amounts = dedup_rows(claims).filter(F.col("claim_amount").isNotNull())
     agg = amounts.groupBy("claim_type").agg(
-        F.count(_ONE).alias("claims"),
+        F.count(F.lit(1)).alias("claims"),
         F.percentile_approx("claim_amount", [0.5, 0.9, 0.99], accuracy).alias("__q"),
     )
     return agg.select(
@@ -198,7 +195,7 @@ def approx_distinct_claimants_by_month(silver: DataFrame, rsd: float = 0.01) ->
     distinct claiming customers (relative standard deviation ``rsd``)."""
     dated = silver.filter(F.col("claim_date").isNotNull() & F.col("customer_id").isNotNull())
     return dated.groupBy(F.trunc("claim_date", "month").alias("month")).agg(
-        F.count(_ONE).alias("claims"),
+        F.count(F.lit(1)).alias("claims"),
         F.approx_count_distinct("customer_id", rsd).alias("approx_claimants"),
     )
 
@@ -210,8 +207,8 @@ def heavy_hitter_policies(claims: DataFrame, support: float = 0.001) -> DataFram
     a scalar of the same scan. Reported counts are exact, well inside any approximate
     tolerance."""
     with_policy = claims.filter(F.col("policy_id").isNotNull()).select("policy_id")
-    counts = with_policy.groupBy("policy_id").agg(F.count(_ONE).alias("approx_claims"))
-    total = with_policy.agg(F.count(_ONE).alias("__total"))
+    counts = with_policy.groupBy("policy_id").agg(F.count(F.lit(1)).alias("approx_claims"))
+    total = with_policy.agg(F.count(F.lit(1)).alias("__total"))
     # The total is a one-row aggregate: joined on a constant key, it is broadcast.
     return (
         counts.join(F.broadcast(total), how="inner", on=F.lit(True))
@@ -248,7 +245,7 @@ def processing_time_histogram(silver: DataFrame) -> DataFrame:
         F.when(d.isNull(), "none").when(d < 0, "negative").when(d <= 7, "0-7")
         .when(d <= 14, "8-14").when(d <= 30, "15-30").otherwise("over_30")
     )
-    return silver.groupBy("claim_status", bucket.alias("bucket")).agg(F.count(_ONE).alias("claims"))
+    return silver.groupBy("claim_status", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("claims"))
 
 
 def policy_age_band_report(silver: DataFrame) -> DataFrame:
@@ -259,9 +256,9 @@ def policy_age_band_report(silver: DataFrame) -> DataFrame:
         .when(a <= 364, "30-364").when(a <= 729, "365-729").otherwise("730+")
     )
     return silver.groupBy(band.alias("band")).agg(
-        F.count(_ONE).alias("claims"),
+        F.count(F.lit(1)).alias("claims"),
         F.avg(F.col("claim_amount").cast("double")).alias("avg_amount"),
-        (F.count_if(F.col("risk_category") == "Critical") / F.count(_ONE)).cast("double").alias(
+        (F.count_if(F.col("risk_category") == "Critical") / F.count(F.lit(1))).cast("double").alias(
             "critical_share"
         ),
     )
@@ -277,7 +274,7 @@ def customer_360(policyholders: DataFrame, policies: DataFrame, silver: DataFram
         .agg(F.count_distinct("policy_id").alias("policies"))
     )
     cl = silver.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        F.count(_ONE).alias("claims"),
+        F.count(F.lit(1)).alias("claims"),
         F.count_if(F.col("claim_status") == "Pending").cast("long").alias("pending_claims"),
         F.sum("claim_amount").alias("total_claimed"),
     )

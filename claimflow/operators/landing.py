@@ -15,9 +15,6 @@ from pyspark.sql.types import StringType, StructType
 from claimflow.functions import csvline
 from claimflow.schemas import RAW
 
-_ONE = F.lit(1)
-
-
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``text`` (line without trailing CR), ``fields`` (raw CSV fields) and the flags
     ``is_header`` (line 1, or equal to the file's header after removing a byte-order mark
@@ -113,7 +110,7 @@ def file_audit(lines: DataFrame) -> DataFrame:
     checked = checked_lines(lines)
     return checked.groupBy("file_name").agg(
         F.first("source").alias("source"),
-        F.count(_ONE).alias("total_lines"),
+        F.count(F.lit(1)).alias("total_lines"),
         F.count_if("is_header").cast("long").alias("header_lines"),
         F.count_if(F.col("is_blank") & ~F.col("is_header")).cast("long").alias("blank_lines"),
         F.count_if("is_data").cast("long").alias("data_lines"),

@@ -15,9 +15,6 @@ from claimflow.operators import landing, star
 from claimflow.operators.cleaning import dedup_rows
 from claimflow.schemas import FACT_CLAIMS_COLUMNS, RAW
 
-_ONE = F.lit(1)
-
-
 def delivered_winners(lines: DataFrame, source: str, key: str) -> DataFrame:
     """Loadable delivered rows of ``source`` with a non-NULL key, one per key: the row of
     the greatest file_name, then line_no."""

@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 from claimflow.operators.cleaning import dedup_rows
 
-_ONE = F.lit(1)
-
-
 def _dated_claims(claims: DataFrame) -> DataFrame:
     return dedup_rows(claims).filter(F.col("policy_id").isNotNull() & F.col("claim_date").isNotNull())
 
@@ -43,7 +40,7 @@ def claim_sequence_per_policy(claims: DataFrame) -> DataFrame:
     """Dense claim-date number within each policy and the number of the policy's claims
     on that date."""
     dated = _dated_claims(claims)
-    days = dated.groupBy("policy_id", "claim_date").agg(F.count(_ONE).alias("claims_same_day"))
+    days = dated.groupBy("policy_id", "claim_date").agg(F.count(F.lit(1)).alias("claims_same_day"))
     w = Window.partitionBy("policy_id").orderBy("claim_date")
     seq = days.select(
         F.col("policy_id").alias("__p"), F.col("claim_date").alias("__d"), "claims_same_day",
@@ -57,7 +54,7 @@ def claim_burst_policies(claims: DataFrame, span_days: int = 28, min_claims: int
     """Policies with at least ``min_claims`` claims dated within some ``span_days``-day
     window ending on a claim date; the largest such count and the earliest date
     achieving it."""
-    daily = _dated_claims(claims).groupBy("policy_id", "claim_date").agg(F.count(_ONE).alias("__n"))
+    daily = _dated_claims(claims).groupBy("policy_id", "claim_date").agg(F.count(F.lit(1)).alias("__n"))
     w = Window.partitionBy("policy_id").orderBy(F.unix_date("claim_date")).rangeBetween(
         -(span_days - 1), 0
     )
@@ -84,7 +81,7 @@ def possible_duplicate_submissions(claims: DataFrame) -> DataFrame:
         .select(*keys, "claim_id")
         .distinct()
     )
-    multi = ids.groupBy(*keys).agg(F.count(_ONE).alias("__m")).filter("__m >= 2").drop("__m")
+    multi = ids.groupBy(*keys).agg(F.count(F.lit(1)).alias("__m")).filter("__m >= 2").drop("__m")
     candidates = ids.join(multi, keys, "left_semi")
     a = candidates.select(*keys, F.col("claim_id").alias("claim_id_a"))
     b = candidates.select(*keys, F.col("claim_id").alias("claim_id_b"))
@@ -119,7 +116,7 @@ def cross_policy_claim_pairs(silver: DataFrame, within_days: int = 30) -> DataFr
         F.col("customer_id").isNotNull() & F.col("policy_id").isNotNull() & F.col("claim_date").isNotNull()
     )
     day = F.unix_date("claim_date")
-    cpd = rows.groupBy("customer_id", "policy_id", "claim_date").agg(F.count(_ONE).alias("n_p"))
+    cpd = rows.groupBy("customer_id", "policy_id", "claim_date").agg(F.count(F.lit(1)).alias("n_p"))
     cd = cpd.groupBy("customer_id", "claim_date").agg(F.sum("n_p").alias("n_c"))
     w_c = Window.partitionBy("customer_id").orderBy(day).rangeBetween(-within_days, within_days)
     w_p = Window.partitionBy("customer_id", "policy_id").orderBy(day).rangeBetween(
@@ -156,11 +153,11 @@ def decision_backlog_by_month(claims: DataFrame, as_of: str = "2026-06-30") -> D
     """
     rows = dedup_rows(claims).filter(F.col("claim_date").isNotNull())
     limit = F.lit(as_of).cast("date")
-    filed = rows.groupBy(F.trunc("claim_date", "month").alias("m")).agg(F.count(_ONE).alias("filed"))
+    filed = rows.groupBy(F.trunc("claim_date", "month").alias("m")).agg(F.count(F.lit(1)).alias("filed"))
     closed = (
         rows.filter(F.col("decision_date").isNotNull())
         .groupBy(F.trunc(F.greatest("claim_date", "decision_date"), "month").alias("m"))
-        .agg(F.count(_ONE).alias("closed"))
+        .agg(F.count(F.lit(1)).alias("closed"))
     )
     first = rows.agg(F.trunc(F.min("claim_date"), "month").alias("start"))
     months = first.select(
@@ -189,7 +186,7 @@ def time_to_first_claim_survival(policies: DataFrame, claims: DataFrame,
         .agg(
             F.min("policy_start_date").alias("start"),
             F.max("policy_start_date").alias("__max"),
-            F.count(_ONE).alias("__rows"),
+            F.count(F.lit(1)).alias("__rows"),
             F.count("policy_start_date").alias("__dated"),
         )
         .filter(
@@ -217,7 +214,7 @@ def time_to_first_claim_survival(policies: DataFrame, claims: DataFrame,
         F.col("first_claim").isNotNull().alias("event"),
     )
     per_time = timed.groupBy("t").agg(
-        F.count(_ONE).alias("__ending"), F.count_if("event").cast("long").alias("events")
+        F.count(F.lit(1)).alias("__ending"), F.count_if("event").cast("long").alias("events")
     )
     suffix = Window.orderBy(F.desc("t")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     with_risk = per_time.withColumn("at_risk", F.sum("__ending").over(suffix).cast("long"))
