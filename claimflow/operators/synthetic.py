@@ -116,12 +116,18 @@ def _row_hash(df: DataFrame, seed: int) -> Column:
 
 def inject_nulls(df: DataFrame, column: str, n: int, seed: int = 42) -> DataFrame:
     """Blank ``column`` in exactly min(n, rows where it is set) rows chosen by the seed;
-    every other value and row stays. Identical rows are interchangeable, so the choice
+    every other value and row stays. ``n`` is a planting count: the selection holds at
+    most ``n`` rows (when ``n`` covers every set value, all are blanked). Identical rows are interchangeable, so the choice
     is made on distinct rows ordered by a seeded hash of their content (the same on any
     partitioning), taking whole groups of copies and, for the last group, just enough
     copies."""
     cols = df.columns
     candidates = df.filter(F.col(column).isNotNull())
+    if n <= 0:
+        return df
+    if n >= candidates.count():
+        # Every set value is blanked; no selection needed.
+        return df.withColumn(column, F.lit(None).cast(df.schema[column].dataType))
     groups = candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
     groups = groups.withColumn("__h", _row_hash(groups.select(*cols), seed))
     # At most n groups can be needed; a distributed top-n keeps them.
@@ -153,5 +159,9 @@ def inject_duplicates(df: DataFrame, n: int, seed: int = 42) -> DataFrame:
     seeded hash of their content (the same on any partitioning)."""
     cols = df.columns
     distinct = df.distinct()
+    if n <= 0:
+        return df
+    if n >= distinct.count():
+        return df.unionByName(distinct)
     chosen = distinct.withColumn("__h", _row_hash(distinct, seed)).orderBy("__h", *cols).limit(n)
     return df.unionByName(chosen.select(*cols))

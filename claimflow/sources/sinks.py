@@ -37,8 +37,8 @@ def read_jdbc(spark: SparkSession, url: str, table: str,
 
 def write_csv(tables: Mapping[str, DataFrame], base: str) -> dict[str, str]:
     """Land each table as a headered CSV folder ``<base>/<name>``: ISO dates, amounts with
-    their two decimals, NULL as an empty field, fields holding commas or quotes quoted.
-    Overwrites earlier output."""
+    their two decimals, NULL as an empty field, fields holding commas or quotes quoted,
+    leading and trailing spaces kept. Overwrites earlier output."""
     paths = {}
     for name, df in tables.items():
         path = f"{base.rstrip('/')}/{name}"
@@ -49,6 +49,8 @@ def write_csv(tables: Mapping[str, DataFrame], base: str) -> dict[str, str]:
             .option("nullValue", "")
             .option("quoteAll", False)
             .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .csv(path)
         )
         paths[name] = path
