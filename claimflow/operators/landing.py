@@ -16,16 +16,26 @@ from claimflow.functions import csvline
 from claimflow.schemas import RAW
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add ``text`` (line without trailing CR), ``fields`` (raw CSV fields) and the flags
-    ``is_header`` (line 1, or equal to the file's header after removing a byte-order mark
-    and trailing CR), ``is_repeated_header`` and ``is_blank``."""
-    headers = lines.filter(F.col("line_no") == 1).select(
-        F.col("file_name").alias("__file"), csvline.normalize_header(F.col("line")).alias("__header")
-    )
-    joined = lines.join(headers, lines.file_name == headers.__file, "left")
+    """Add ``text`` (line without trailing CR), ``cells`` (unquoted CSV cells) and the
+    flags ``is_header`` (line 1, or equal to the file's header after removing a
+    byte-order mark and trailing CR), ``is_repeated_header`` and ``is_blank``.
+
+    The file's header comes from a ``file_header`` column when the lines carry one (a
+    streamed file arrives whole, so its header travels with its lines); otherwise each
+    line is joined to line 1 of its file - one row per file on the small side."""
+    if "file_header" in lines.columns:
+        joined = lines.withColumn("__header", csvline.normalize_header(F.col("file_header")))
+        base_cols = [c for c in lines.columns if c != "file_header"]
+    else:
+        headers = lines.filter(F.col("line_no") == 1).select(
+            F.col("file_name").alias("__file"),
+            csvline.normalize_header(F.col("line")).alias("__header"),
+        )
+        joined = lines.join(headers, lines.file_name == headers.__file, "left")
+        base_cols = lines.columns
     normalized = csvline.normalize_header(F.col("line"))
     return joined.select(
-        *lines.columns,
+        *base_cols,
         csvline.strip_line(F.col("line")).alias("text"),
         (F.col("line_no") == 1).alias("is_first"),
         ((F.col("line_no") != 1) & (normalized == F.col("__header"))).alias("is_repeated_header"),

@@ -16,7 +16,7 @@ from claimflow.operators import landing
 
 def read_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
     """New files of ``folder`` as landing lines: (line_id, source, file_name, line_no,
-    line), one row per physical line."""
+    line, file_header), one row per physical line, each carrying its file's first line."""
     files = (
         spark.readStream.format("text")
         .option("wholetext", True)
@@ -26,13 +26,19 @@ def read_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
     )
     # A final newline ends the last line; it does not start an empty one.
     body = F.regexp_replace(F.col("value"), "\n$", "")
-    lines = files.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
+    pieces = files.select("file_name", F.split(body, "\n", -1).alias("lines"))
+    lines = pieces.select(
+        "file_name",
+        F.get(F.col("lines"), 0).alias("file_header"),
+        F.posexplode("lines").alias("pos", "line"),
+    )
     return lines.select(
         F.lit(None).cast("long").alias("line_id"),
         F.lit("claims").alias("source"),
         "file_name",
         (F.col("pos") + 1).cast("long").alias("line_no"),
         "line",
+        "file_header",
     )
 
 
