@@ -208,12 +208,10 @@ def heavy_hitter_policies(claims: DataFrame, support: float = 0.001) -> DataFram
     tolerance."""
     with_policy = claims.filter(F.col("policy_id").isNotNull()).select("policy_id")
     counts = with_policy.groupBy("policy_id").agg(F.count(F.lit(1)).alias("approx_claims"))
-    total = with_policy.agg(F.count(F.lit(1)).alias("__total"))
-    # The total is a one-row aggregate: joined on a constant key, it is broadcast.
-    return (
-        counts.join(F.broadcast(total), how="inner", on=F.lit(True))
-        .filter(F.col("approx_claims") >= F.col("__total") * F.lit(support))
-        .select("policy_id", "approx_claims")
+    # The total is a scalar subquery: computed once and inlined into the filter.
+    total = with_policy.agg(F.count(F.lit(1))).scalar()
+    return counts.filter(F.col("approx_claims") >= total * F.lit(support)).select(
+        "policy_id", "approx_claims"
     )
 
 
