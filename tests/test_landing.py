@@ -1,4 +1,4 @@
-"""Delivered-line parsing against a line-by-line reference built on Python's csv
+"""Delivered-line parsing against a line-by-line check built on Python's csv
 module, on the shipped tables and on hand-made dirty lines."""
 
 import csv
@@ -43,7 +43,7 @@ def kind(field):
     return {"integer": "int", "date": "date", "decimal": "decimal"}.get(name)
 
 
-def reference_quarantine(rows):
+def csv_module_quarantine(rows):
     headers = {}
     for r in rows:
         if r["line_no"] == 1:
@@ -68,13 +68,13 @@ def reference_quarantine(rows):
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
-def test_quarantine_matches_reference(spark, folder_name):
+def test_quarantine_matches_csv_module(spark, folder_name):
     import os
 
     from tests.conftest import data_root
 
     lines = read_table(spark, os.path.join(data_root(), folder_name), "landing_lines")
-    expected = reference_quarantine([r.asDict() for r in lines.collect()])
+    expected = csv_module_quarantine([r.asDict() for r in lines.collect()])
     got = {r.line_id: r.reason for r in landing.quarantine(lines).collect()}
     assert got == expected
 
