@@ -17,7 +17,9 @@ def claim_status_as_of(events: DataFrame, as_of: str = END_OF_DATA) -> DataFrame
     arrived by then, the last by (event_time, event_id) giving policy and status and the
     last with an amount giving the amount. The same aggregates the streaming state job
     keeps, applied to a bounded slice of the feed."""
-    t = F.lit(as_of).cast("timestamp")
+    # A cut-off without a zone is taken as UTC, whatever the session time zone.
+    has_zone = as_of.endswith("Z") or "+" in as_of[10:] or as_of[19:].count("-") > 0
+    t = F.lit(as_of if has_zone else as_of + "Z").cast("timestamp")
     known = events.filter((F.col("event_time") <= t) & (F.col("ingest_time") <= t))
     return claim_state_columns(claim_state_aggregates(known))
 
