@@ -145,27 +145,34 @@ class SuffixLevels:
     def __init__(self) -> None:
         self.levels: list[tuple[np.ndarray, np.ndarray]] = []
 
-    @staticmethod
-    def _sorted(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        order = np.argsort(hashes, kind="stable")
-        hashes, docs = hashes[order], docs[order]
-        first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
-        return hashes[first], np.minimum.reduceat(docs, first)
-
     def add(self, hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
         """Index a batch; return for each suffix whether a smaller document has it too."""
         if not len(hashes):
             return np.empty(0, bool)
-        own, least = self._sorted(hashes, docs)
-        earliest = least
+        order = np.argsort(hashes, kind="stable")
+        hashes, docs = hashes[order], docs[order]
+        new = np.concatenate([[True], hashes[1:] != hashes[:-1]])
+        first = np.flatnonzero(new)
+        own, least = hashes[first], np.minimum.reduceat(docs, first)
+        earliest = least.copy()
         for level, level_docs in self.levels:
             at = np.minimum(np.searchsorted(level, own), len(level) - 1)
-            earliest = np.where(level[at] == own, np.minimum(earliest, level_docs[at]), earliest)
+            same = level[at] == own
+            earliest[same] = np.minimum(earliest[same], level_docs[at[same]])
         self.levels.append((own, least))
         while len(self.levels) > 1 and len(self.levels[-2][0]) < 2 * len(self.levels[-1][0]):
-            last, before = self.levels.pop(), self.levels.pop()
-            self.levels.append(self._sorted(*map(np.concatenate, zip(before, last))))
-        return earliest[np.searchsorted(own, hashes)] < docs
+            self.levels[-2:] = [self._merged(*self.levels[-2:])]
+        repeated = np.empty(len(order), bool)
+        repeated[order] = earliest[np.cumsum(new) - 1] < docs
+        return repeated
+
+    @staticmethod
+    def _merged(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        hashes, docs = map(np.concatenate, zip(one, other))
+        order = np.argsort(hashes, kind="stable")
+        hashes, docs = hashes[order], docs[order]
+        first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+        return hashes[first], np.minimum.reduceat(docs, first)
 
 
 def _repeated_windows(chunks: DataFrame, ranges: int) -> DataFrame:
