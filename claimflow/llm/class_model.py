@@ -25,7 +25,7 @@ from claimflow.llm.tables import saved
 from claimflow.llm.text import affix_hashes, byte_runs, word_hashes
 from claimflow.sources.tables import read_table
 
-CHUNK_TOKENS = 2_000_000
+CHUNK_TOKENS = 1_250_000
 CLASSES = 48
 # Words clustered by themselves, and groups of endings for all others.
 FREQUENT, ENDINGS = 4096, 4096

@@ -19,7 +19,7 @@ from claimflow.sources.tables import read_table
 # What stands between words: ASCII other than letters and digits.
 BETWEEN_WORDS = "[\\x00-/:-@\\[-`{-\\x7F]+"
 # So many of a phrase's rarest words are intersected.
-ANCHORS = 3
+ANCHORS = 2
 
 
 def _words(text: str) -> Column:
@@ -67,7 +67,7 @@ def phrase_matches(docs: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFr
     starts = index.join(broadcast_if_small(anchors), "term").select("doc_id", "phrase_id", "needed", "rank", (F.col("position") - F.col("offset")).alias("start"))
     zone = F.floor(F.col("start") / (slop + 1))
     near = starts.withColumn("zone", F.explode(F.array(zone, zone + 1) if slop else F.array(zone)))
-    met = near.groupBy("doc_id", "phrase_id", "needed", "zone").agg(F.count_distinct("rank").alias("met"), F.collect_set(F.when(F.col("rank") == 0, F.col("start"))).alias("starts")).where("met = needed")
+    met = near.groupBy("doc_id", "phrase_id", "needed", "zone").agg(F.size(F.collect_set("rank")).alias("met"), F.collect_set(F.when(F.col("rank") == 0, F.col("start"))).alias("starts")).where("met = needed")
     places = met.select("doc_id", "phrase_id", F.explode("starts").alias("start")).distinct().join(broadcast_if_small(phrases), "phrase_id")
     places = places.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "phrase", "item_ids")).alias("places"))
 

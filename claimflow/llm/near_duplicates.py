@@ -23,11 +23,12 @@ from claimflow.sources.tables import read_table
 
 # 32 bands of 4 samples miss a pair of similarity 0.8 once in 20 million.
 BANDS, ROWS = 32, 4
-SKETCH_BITS = 512
-# The estimate's standard deviation is below 0.04 near 0.8; a pair this far under is no link.
-SLACK = 0.24
+# The sketch takes further samples. Its estimate's standard deviation is 0.02 near 0.8; a pair
+# this far under is no link.
+SAMPLES, SKETCH_BITS = 512, 1024
+SLACK = 0.09
 PAIR_BLOCK = 2000
-_FACTORS = np.random.default_rng(11).integers(0, 2**63, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
+_FACTORS = np.random.default_rng(11).integers(0, 2**63, SAMPLES, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
@@ -64,7 +65,7 @@ def _signatures(docs: DataFrame, width: int) -> DataFrame:
                     parity = np.bincount(cells.ravel(), minlength=len(full) * SKETCH_BITS) & 1
                     sketch[full] = np.packbits(parity.astype(np.uint8)).view(np.int64).reshape(len(full), -1)
                     band = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(full), BANDS))
-                    for part in np.moveaxis(samples.reshape(len(full), BANDS, ROWS), 2, 0):
+                    for part in np.moveaxis(samples[:, : BANDS * ROWS].reshape(len(full), BANDS, ROWS), 2, 0):
                         band = mix(band * _FACTORS[1] + part)
                     bands[full] = band.view(np.int64)
                 columns = [batch.column(0).slice(first, end - first), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.binary()), list_column(sketch), list_column(bands)]
@@ -75,7 +76,7 @@ def _signatures(docs: DataFrame, width: int) -> DataFrame:
 
 def _may_link(a: Column, b: Column, similarity: float) -> Column:
     """Whether two odd sketches leave it open that the sets reach ``similarity``."""
-    samples_apart = 2 * BANDS * ROWS * (1 - max(0.0, similarity - SLACK))
+    samples_apart = 2 * SAMPLES * (1 - max(0.0, similarity - SLACK))
     most = SKETCH_BITS / 2 * (1 - exp(-2 * samples_apart / SKETCH_BITS))
     return sum(F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(SKETCH_BITS // 64)) <= int(most)
 
@@ -99,33 +100,36 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     Rows without a doc_id are left out; repeated rows come back repeated.
 
     Documents of equal sets count as one. In each band group all documents are compared with
-    the smallest id; only pairs still in different components are then compared with each
-    other, so a large group of copies costs a comparison a copy. Large groups are salted.
+    the one that meets most others, as an original does among its copies; only pairs still in
+    different components are then compared with each other. Large groups are salted.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     signed = saved(_signatures(docs, width), "signatures")
     classes = signed.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     firsts = saved(signed.where("n_shingles > 0").join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "distinct_sets")
     banded = firsts.select("doc_id", F.explode("bands").alias("band"))
+    sizes = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    met = saved(banded.join(sizes, "band"), "band_groups")
     sketch = lambda side: firsts.select(F.col("doc_id").alias(side), F.col("sketch").alias(f"sketch_{side}"))
 
-    centres = banded.groupBy("band").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1")
-    stars = banded.join(centres, "band").where("doc_id <> a").select("a", F.col("doc_id").alias("b")).distinct()
-    stars = stars.join(sketch("b"), "b").join(sketch("a"), "a").where(_may_link(F.col("sketch_a"), F.col("sketch_b"), percent / 100))
-    links = saved(_confirmed(saved(stars.select("a", "b"), "candidates"), docs, width, percent), "links")
+    popular = met.groupBy("doc_id").agg(F.sum("n").alias("company"))
+    centres = met.join(popular, "doc_id").groupBy("band").agg(F.max(F.struct("company", (-F.col("doc_id")).alias("back"))).alias("top"))
+    stars = met.join(centres, "band").select((-F.col("top.back")).alias("a"), F.col("doc_id").alias("b")).where("a <> b")
+    stars = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    stars = saved(stars.join(sketch("b"), "b").join(sketch("a"), "a").where(_may_link(F.col("sketch_a"), F.col("sketch_b"), percent / 100)).select("a", "b"), "candidates")
+    links = saved(_confirmed(stars, docs, width, percent), "links")
 
     groups = connected_components(links)
-    placed = banded.join(groups, F.col("doc_id") == F.col("id"), "left").select("band", "doc_id", F.coalesce("component_id", "doc_id").alias("part"))
-    mixed = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("n")).where("low <> high")
-    salts = F.ceil(F.col("n") / PAIR_BLOCK).cast("long")
-    open_rows = placed.join(mixed.select("band", salts.alias("salts")), "band").join(firsts.select("doc_id", "sketch"), "doc_id")
+    placed = met.join(groups, F.col("doc_id") == F.col("id"), "left").select("band", "doc_id", "n", F.coalesce("component_id", "doc_id").alias("part"))
+    mixed = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high")
+    open_rows = placed.join(mixed, "band").join(firsts.select("doc_id", "sketch"), "doc_id").withColumn("salts", F.ceil(F.col("n") / PAIR_BLOCK))
     left = open_rows.select("band", F.pmod(F.xxhash64("doc_id"), "salts").alias("salt"), F.col("doc_id").alias("a"), F.col("part").alias("part_a"), F.col("sketch").alias("sketch_a"))
     right = open_rows.select("band", F.explode(F.sequence(F.lit(0).cast("long"), F.col("salts") - 1)).alias("salt"), F.col("doc_id").alias("b"), F.col("part").alias("part_b"), F.col("sketch").alias("sketch_b"))
     across = left.join(right, (left.band == right.band) & (left.salt == right.salt) & (left.part_a < right.part_b) & _may_link(left.sketch_a, right.sketch_b, percent / 100))
-    across = across.select("a", "b").distinct().join(stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
-    across = saved(across, "candidates")
+    across = across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(stars, ["a", "b"], "left_anti")
+    across = saved(_confirmed(saved(across, "candidates"), docs, width, percent), "links")
     if not across.isEmpty():
-        groups = connected_components(links.union(_confirmed(across, docs, width, percent)))
+        groups = connected_components(links.union(across))
 
     classes = classes.join(groups, F.col("first_id") == F.col("id"), "left").select("set_key", F.coalesce("component_id", "first_id").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")

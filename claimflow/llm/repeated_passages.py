@@ -29,10 +29,10 @@ WINDOW = 50
 ANCHOR = 20
 # An anchor is chosen among so many places; one window has it at any of them.
 PLACES = WINDOW - ANCHOR + 1
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
 # Text whose anchors make one range, so one task's family.
-RANGE_BYTES = 32 << 20
-BATCH_ANCHORS = 100_000
+RANGE_BYTES = 4 << 20
+BATCH_ANCHORS = 25_000
 _BASE = 0xD1342543DE82EF95
 _BYTES = np.random.default_rng(3).integers(1, 2**64, 256, np.uint64)
 
@@ -206,8 +206,8 @@ def _repeated_windows(chunks: DataFrame, ranges: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(np.full(len(used), row["chunk"])), pa.array([_pack(entries[bounds[k] : bounds[k + 1]]) for k in used], pa.binary())], ["range", "chunk", "entries"])
 
     def scan(rows: pd.DataFrame) -> pd.DataFrame:
-        entries = np.concatenate([_unpack(x, entry) for x in rows["entries"]])
-        sizes = [len(_unpack(x, entry)) for x in rows["entries"]]
+        parts = [_unpack(x, entry) for x in rows["entries"]]
+        sizes, entries = [len(x) for x in parts], np.concatenate(parts)
         family, bits = SuffixLevels(), np.zeros(len(entries), np.uint32)
         order = np.argsort(entries["doc"], kind="stable")
         for k in range(0, len(order), BATCH_ANCHORS):

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 BLOCK_IDS = 1 << 20
 
 
-def separator_hits(files: DataFrame, end_id: int, dtype: str = "<u4") -> DataFrame:
+def separator_hits(files: DataFrame, end_id: int, dtype: str = "<u4", block_ids: int = BLOCK_IDS) -> DataFrame:
     """``path``, ``block``, ``first`` (its first id's place in the file), ``n_ids`` and ``hits``,
     the places in the file at which ``end_id`` stands, for each block of each file."""
 
@@ -25,8 +25,8 @@ def separator_hits(files: DataFrame, end_id: int, dtype: str = "<u4") -> DataFra
         for batch in batches:
             for path, content in zip(batch.column(0), batch.column(1)):
                 ids = np.frombuffer(content.as_buffer(), dtype) if content.is_valid else np.empty(0, dtype)
-                for block, first in enumerate(range(0, len(ids), BLOCK_IDS)):
-                    part = ids[first : first + BLOCK_IDS]
+                for block, first in enumerate(range(0, len(ids), block_ids)):
+                    part = ids[first : first + block_ids]
                     hits = np.flatnonzero(part == end_id) + first
                     yield pa.RecordBatch.from_pylist([{"path": path.as_py(), "block": block, "first": first, "n_ids": len(part), "hits": hits}], schema)
 
@@ -34,7 +34,7 @@ def separator_hits(files: DataFrame, end_id: int, dtype: str = "<u4") -> DataFra
     return files.select("path", "content").mapInArrow(scan, "path string, block long, first long, n_ids long, hits array<long>")
 
 
-def token_counts(files: DataFrame, end_id: int, dtype: str = "<u4") -> DataFrame:
+def token_counts(files: DataFrame, end_id: int, dtype: str = "<u4", block_ids: int = BLOCK_IDS) -> DataFrame:
     """Every document of flat token files: ``path``, ``document`` (its number in the file, from
     0), ``start`` and ``n_tokens``, the end id included.
 
@@ -43,7 +43,7 @@ def token_counts(files: DataFrame, end_id: int, dtype: str = "<u4") -> DataFrame
     has no documents.
     """
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = separator_hits(files, end_id, dtype).withColumns({
+    blocks = separator_hits(files, end_id, dtype, block_ids).withColumns({
         "before": F.coalesce(F.sum(F.size("hits")).over(earlier), F.lit(0)),
         "previous": F.coalesce(F.max(F.array_max("hits")).over(earlier), F.lit(-1)),
         "last": F.lead("block").over(Window.partitionBy("path").orderBy("block")).isNull(),

@@ -40,7 +40,8 @@ def pack(ids: np.ndarray, percentile: float = 95) -> tuple[bytes, list[int]]:
     packed = np.empty(len(rows), object)
     for width in np.unique(widths):
         chosen = np.flatnonzero(widths == width)
-        bits = np.unpackbits(rows[chosen].view(np.uint8), bitorder="little").reshape(len(chosen), BLOCK, 32)[:, :, :width]
+        whole = np.uint16 if width <= 16 else np.uint32
+        bits = np.unpackbits(rows[chosen].astype(whole).view(np.uint8), bitorder="little").reshape(len(chosen), BLOCK, -1)[:, :, :width]
         packed[chosen] = [x.tobytes() for x in np.packbits(bits.reshape(len(chosen), -1), axis=1, bitorder="little")]
     out, starts, at = [], [], 0
     for k, (row, width) in enumerate(zip(rows, widths)):
@@ -63,9 +64,10 @@ def unpack(blocks: bytes, starts: list[int]) -> np.ndarray:
         chosen = np.flatnonzero(heads["width"] == width)
         sizes = BLOCK * int(width) // 8
         packed = np.stack([np.frombuffer(blocks, np.uint8, sizes, starts[k] + HEADER.itemsize) for k in chosen])
-        bits = np.zeros((len(chosen), BLOCK, 32), np.uint8)
+        whole = np.dtype(np.uint16 if width <= 16 else np.uint32)
+        bits = np.zeros((len(chosen), BLOCK, 8 * whole.itemsize), np.uint8)
         bits[:, :, :width] = np.unpackbits(packed, axis=1, bitorder="little").reshape(len(chosen), BLOCK, width)
-        rows[chosen] = np.packbits(bits.reshape(len(chosen), -1), axis=1, bitorder="little").view(np.uint32)
+        rows[chosen] = np.packbits(bits.reshape(len(chosen), -1), axis=1, bitorder="little").view(whole)
     for k, head in enumerate(heads):
         patches = np.frombuffer(blocks, EXCEPTION, head["exceptions"], starts[k] + HEADER.itemsize + BLOCK * int(head["width"]) // 8)
         rows[k, patches["at"]] = patches["value"]
