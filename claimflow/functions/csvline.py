@@ -1,8 +1,6 @@
 """Parsing one CSV line held in a string column, with built-in (JVM) expressions only.
 
-A field is either a double-quoted string - which may hold commas and doubled quotes - or
-a run of characters other than commas. Quotes are removed from quoted fields and doubled
-quotes inside them collapse to one. Typed cells are checked with strict patterns before
+Spark's CSV parser splits the line: a quoted field may hold commas and doubled quotes. Typed cells are checked with strict patterns before
 casting; a cell that does not match its type, or is empty, becomes NULL.
 """
 
@@ -14,10 +12,6 @@ from pyspark.sql.types import DataType, DateType, DecimalType, IntegerType, Long
 
 BOM = "﻿"
 
-# One field per match: an optional leading comma, then a quoted field (unrolled so long
-# fields do not recurse in the regex engine) or an unquoted run without commas.
-_FIELD = r'(?:^|,)("[^"]*(?:""[^"]*)*"|[^,]*)'
-
 # Accepted text of typed cells.
 INT_PATTERN = r"^[+-]?[0-9]+$"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -34,25 +28,20 @@ def normalize_header(line: Column) -> Column:
     return F.regexp_replace(strip_line(line), f"^{BOM}", "")
 
 
-def split_fields(line: Column) -> Column:
-    """array<string> of the raw (still quoted) fields of a line."""
-    return F.regexp_extract_all(line, F.lit(_FIELD), 1)
-
-
-def unquote(field: Column) -> Column:
-    """Remove the enclosing quotes of a quoted field and collapse doubled quotes."""
-    quoted = (F.length(field) >= 2) & field.startswith('"') & field.endswith('"')
-    inner = F.regexp_replace(field, '^"|"$', "")
-    return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(field)
-
-
-def cells(fields: Column) -> Column:
-    """array<string> of unquoted cell texts, an empty cell as NULL."""
-    return F.transform(fields, lambda f: F.nullif(unquote(f), F.lit("")))
+def parse_line(line: Column, count: int) -> Column:
+    """Struct of ``cells``, the texts of the first ``count`` fields with an empty one as NULL,
+    and ``complete``, whether the line has exactly that many fields."""
+    names = [f"f{i}" for i in range(count)]
+    schema = ", ".join(f"{name} string" for name in [*names, "corrupt"])
+    row = F.from_csv(line, schema, {"columnNameOfCorruptRecord": "corrupt", "escape": '"'})
+    return F.struct(
+        F.array(*(F.nullif(row[name], F.lit("")) for name in names)).alias("cells"),
+        row["corrupt"].isNull().alias("complete"),
+    )
 
 
 def cell_text(cell_array: Column, index: int) -> Column:
-    """Cell ``index`` (0-based) of an array built by ``cells``; NULL when missing."""
+    """Cell ``index`` (0-based) of an array of cell texts; NULL when missing."""
     return F.get(cell_array, index)
 
 

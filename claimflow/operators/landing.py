@@ -15,14 +15,16 @@ from pyspark.sql.types import StringType, StructType
 from claimflow.functions import csvline
 from claimflow.schemas import RAW
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add ``text`` (line without trailing CR), ``cells`` (unquoted CSV cells) and the
-    flags ``is_header`` (line 1, or equal to the file's header after removing a
+
+def classify_lines(lines: DataFrame, source: str) -> DataFrame:
+    """The lines of ``source`` with ``text`` (line without trailing CR), ``cells`` (unquoted
+    CSV cells), ``complete`` (as many fields as the source has columns) and the flags ``is_header`` (line 1, or equal to the file's header after removing a
     byte-order mark and trailing CR), ``is_repeated_header`` and ``is_blank``.
 
     The file's header comes from a ``file_header`` column when the lines carry one (a
     streamed file arrives whole, so its header travels with its lines); otherwise each
     line is joined to line 1 of its file - one row per file on the small side."""
+    lines = lines.filter(F.col("source") == source)
     if "file_header" in lines.columns:
         joined = lines.withColumn("__header", csvline.normalize_header(F.col("file_header")))
         base_cols = [c for c in lines.columns if c != "file_header"]
@@ -41,8 +43,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         ((F.col("line_no") != 1) & (normalized == F.col("__header"))).alias("is_repeated_header"),
         (csvline.strip_line(F.col("line")) == "").alias("is_blank"),
     ).withColumn("is_header", F.col("is_first") | F.col("is_repeated_header")) \
-     .withColumn("fields", csvline.split_fields(F.col("text"))) \
-     .withColumn("cells", csvline.cells(F.col("fields")))
+     .withColumn("parsed", csvline.parse_line(F.col("text"), len(RAW[source].fields))) \
+     .select("*", "parsed.*").drop("parsed")
 
 
 def _typed_columns(schema: StructType) -> list:
@@ -58,7 +60,7 @@ def read_delivered(lines: DataFrame, source: str) -> DataFrame:
     lines are skipped; every other line (a repeated header included) is one row, fields
     bound by position, missing or invalid cells NULL. Adds file_name and line_no."""
     schema = RAW[source]
-    classified = classify_lines(lines.filter(F.col("source") == source))
+    classified = classify_lines(lines, source)
     data = classified.filter(~F.col("is_first") & ~F.col("is_blank"))
     return data.select(*_typed_columns(schema), "file_name", "line_no")
 
@@ -73,7 +75,7 @@ def quarantine_reason(schema: StructType) -> F.Column:
         text = csvline.cell_text(F.col("cells"), i)
         bad = bad | (text.isNotNull() & ~csvline.valid_for(text, field.dataType))
     return (
-        F.when(F.size("fields") != len(schema.fields), F.lit("field_count"))
+        F.when(~F.col("complete"), F.lit("field_count"))
         .when(bad, F.lit("bad_value"))
     )
 
@@ -84,7 +86,7 @@ def checked_lines(lines: DataFrame) -> DataFrame:
     branch against its own schema, keeping the generated code per branch small."""
     branches = []
     for source, schema in RAW.items():
-        classified = classify_lines(lines.filter(F.col("source") == source))
+        classified = classify_lines(lines, source)
         is_data = ~F.col("is_header") & ~F.col("is_blank")
         branches.append(
             classified.withColumn("is_data", is_data).withColumn(
@@ -107,7 +109,7 @@ def quarantine(lines: DataFrame) -> DataFrame:
 def loadable_rows(lines: DataFrame, source: str) -> DataFrame:
     """Typed rows of the data lines of ``source`` that are neither headers, blank nor
     quarantined, with file_name and line_no."""
-    classified = classify_lines(lines.filter(F.col("source") == source))
+    classified = classify_lines(lines, source)
     checked = classified.withColumn("is_data", ~F.col("is_header") & ~F.col("is_blank")) \
         .withColumn("reason", quarantine_reason(RAW[source]))
     clean = checked.filter(F.col("is_data") & F.col("reason").isNull())

@@ -45,40 +45,49 @@ def segment_features(silver: DataFrame) -> DataFrame:
     return rows.select(*cols)
 
 
-def _assign(centers: list[tuple[float, float, float]]) -> Column:
-    """Index of the nearest centre (squared Euclidean), ties to the smaller index."""
-    dists = [
+def _distances(centers: list[tuple[float, float, float]]) -> list[Column]:
+    return [
         sum((F.col(f"f{j}") - F.lit(c[j])) * (F.col(f"f{j}") - F.lit(c[j])) for j in range(3))
         for c in centers
     ]
-    nearest = F.least(*dists)
+
+
+def _nearest(centers: list[tuple[float, float, float]]) -> Column:
+    """Squared distance to the nearest centre."""
+    return F.least(*_distances(centers))
+
+
+def _assign(centers: list[tuple[float, float, float]]) -> Column:
+    """Index of the nearest centre (squared Euclidean), ties to the smaller index."""
+    nearest = _nearest(centers)
     expr = None
-    for i, d in enumerate(dists):
+    for i, d in enumerate(_distances(centers)):
         expr = F.when(d == nearest, F.lit(i)) if expr is None else expr.when(d == nearest, F.lit(i))
     return expr
 
 
 def _centroids(points: DataFrame, centers) -> DataFrame:
     return points.groupBy(_assign(centers).alias("cluster_id")).agg(
-        F.count(F.lit(1)).alias("size"), *[F.avg(f"f{j}").alias(f"a{j}") for j in range(3)]
+        F.count(F.lit(1)).alias("size"), F.sum(_nearest(centers)).alias("distance"),
+        *[F.avg(f"f{j}").alias(f"a{j}") for j in range(3)]
     )
 
 
-def kmeans_segments(silver: DataFrame, k: int = 5, seed: int = 7, max_rounds: int = 100,
-                    tol: float = 1e-9) -> DataFrame:
+def kmeans_segments(silver: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """k clusters at a fixed point of Lloyd's algorithm: every point's nearest centroid
     (ties to the smaller id) yields these sizes, each centroid is the mean of its points
     and no cluster is empty.
 
     Spark ML's k-means|| gives the start; Lloyd rounds (one distributed aggregation each)
-    then run until the centroids stop moving. The standardised points are checkpointed
+    then run until the total distance stops falling. The standardised points are checkpointed
     once so the rounds reuse them without growing the lineage.
     """
     points = segment_features(silver).checkpoint()
     assembled = VectorAssembler(inputCols=["f0", "f1", "f2"], outputCol="v").transform(points)
     model = KMeans(k=k, seed=seed, featuresCol="v", maxIter=50, tol=0.0).fit(assembled)
     centers = [tuple(float(x) for x in c) for c in model.clusterCenters()]
-    for _ in range(max_rounds):
+    least = float("inf")
+    while True:
         rows = {r["cluster_id"]: r for r in _centroids(points, centers).collect()}
         new = []
         for i, c in enumerate(centers):
@@ -90,10 +99,10 @@ def kmeans_segments(silver: DataFrame, k: int = 5, seed: int = 7, max_rounds: in
                     F.desc(sum((F.col(f"f{j}") - F.lit(c[j])) ** 2 for j in range(3)))
                 ).first()
                 new.append(tuple(float(far[f"f{j}"]) for j in range(3)))
-        moved = max(abs(a - b) for c0, c1 in zip(centers, new) for a, b in zip(c0, c1))
-        centers = new
-        if moved <= tol and len(rows) == len(centers):
+        total = sum(r["distance"] for r in rows.values())
+        if len(rows) == len(centers) and (new == centers or total >= least):
             break
+        centers, least = new, total
     result = _centroids(points, centers)
     return result.select(
         F.col("cluster_id").cast("int").alias("cluster_id"),

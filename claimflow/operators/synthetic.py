@@ -114,36 +114,38 @@ def _row_hash(df: DataFrame, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
 
 
+def _first(groups: DataFrame, cols: list[str], n: int) -> DataFrame:
+    """``groups`` in order of ``__h`` until their ``__copies`` reach ``n``, with ``__take``, how
+    many of each count. Positions are summed up within ranges of the hash, then over the ranges,
+    so no task orders all groups."""
+    ranged = groups.withColumn("__range", F.shiftright("__h", 52))
+    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranged.groupBy("__range").agg(F.sum("__copies").alias("__size"))
+    starts = sizes.select("__range", F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__start"))
+    within = Window.partitionBy("__range").orderBy("__h", *cols).rowsBetween(Window.unboundedPreceding, -1)
+    placed = ranged.withColumn("__before", F.coalesce(F.sum("__copies").over(within), F.lit(0))).join(starts, "__range")
+    take = F.least(F.col("__copies"), F.lit(n) - F.col("__start") - F.col("__before"))
+    return placed.select(*cols, take.alias("__take")).filter(F.col("__take") > 0)
+
+
 def inject_nulls(df: DataFrame, column: str, n: int, seed: int = 42) -> DataFrame:
     """Blank ``column`` in exactly min(n, rows where it is set) rows chosen by the seed;
-    every other value and row stays. ``n`` is a planting count: the selection holds at
-    most ``n`` rows (when ``n`` covers every set value, all are blanked). Identical rows are interchangeable, so the choice
-    is made on distinct rows ordered by a seeded hash of their content (the same on any
-    partitioning), taking whole groups of copies and, for the last group, just enough
+    every other value and row stays. Identical rows are interchangeable, so the choice is made on
+    distinct rows ordered by a seeded hash of their content (the same on any partitioning), taking whole groups of copies and, for the last group, just enough
     copies."""
     cols = df.columns
     candidates = df.filter(F.col(column).isNotNull())
     if n <= 0:
         return df
-    if n >= candidates.count():
-        # Every set value is blanked; no selection needed.
-        return df.withColumn(column, F.lit(None).cast(df.schema[column].dataType))
     groups = candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
     groups = groups.withColumn("__h", _row_hash(groups.select(*cols), seed))
-    # At most n groups can be needed; a distributed top-n keeps them.
-    first = groups.orderBy("__h", *cols).limit(n)
-    running = Window.orderBy("__h", *cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    quota = first.withColumn("__upto", F.sum("__copies").over(running)).select(
-        *cols,
-        F.least(F.col("__copies"), F.lit(n) - (F.col("__upto") - F.col("__copies"))).alias("__take"),
-    ).filter(F.col("__take") > 0)
+    quota = _first(groups, cols, n)
     quota = quota.select(*[F.col(c).alias(f"__q_{c}") for c in cols], "__take")
     cond = None
     for c in cols:
         e = F.col(c).eqNullSafe(F.col(f"__q_{c}"))
         cond = e if cond is None else cond & e
-    # The quota holds at most n rows (n is a parameter), so it is broadcast.
-    marked = df.join(F.broadcast(quota), cond, "left").select(*cols, "__take")
+    marked = df.join(quota, cond, "left").select(*cols, "__take")
     # Number copies only within the (at most n) chosen groups.
     copy_no = F.row_number().over(Window.partitionBy(*cols).orderBy(F.lit(1)))
     chosen = marked.filter(F.col("__take").isNotNull()).withColumn("__k", copy_no)
@@ -161,7 +163,5 @@ def inject_duplicates(df: DataFrame, n: int, seed: int = 42) -> DataFrame:
     distinct = df.distinct()
     if n <= 0:
         return df
-    if n >= distinct.count():
-        return df.unionByName(distinct)
-    chosen = distinct.withColumn("__h", _row_hash(distinct, seed)).orderBy("__h", *cols).limit(n)
-    return df.unionByName(chosen.select(*cols))
+    groups = distinct.select("*", _row_hash(distinct, seed).alias("__h"), F.lit(1).alias("__copies"))
+    return df.unionByName(_first(groups, cols, n).select(*cols))

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimflow.operators import landing
+from claimflow.schemas import RAW
+from claimflow.session import work_path
 from claimflow.sources.tables import read_table
 
 
@@ -28,8 +31,21 @@ def read_claims_csv(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine_malformed_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Malformed delivered lines with the reason."""
-    return landing.quarantine(_lines(spark, base))
+    """Split delivered lines into a quarantine table and one table of clean rows per source.
+
+    All are written to a fresh folder below the shared one; returns the quarantine as read
+    back. Raises when the written tables don't add up to the delivered data lines."""
+    lines, out = _lines(spark, base), work_path(spark, "delivered")
+    landing.quarantine(lines).write.parquet(f"{out}/quarantine")
+    written = spark.read.parquet(f"{out}/quarantine")
+    total = written.count()
+    for source in RAW:
+        landing.loadable_rows(lines, source).write.parquet(f"{out}/{source}")
+        total += spark.read.parquet(f"{out}/{source}").count()
+    delivered = landing.file_audit(lines).agg(F.coalesce(F.sum("data_lines"), F.lit(0))).first()[0]
+    if total != delivered:
+        raise RuntimeError(f"{delivered} data lines were delivered, but {total} written to {out}")
+    return written
 
 
 def landing_file_audit(spark: SparkSession, base: str) -> DataFrame:

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from claimflow.operators import landing
 
 
-def read_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New files of ``folder`` as landing lines: (line_id, source, file_name, line_no,
     line, file_header), one row per physical line, each carrying its file's first line."""
+    reader = spark.readStream.format("text").option("wholetext", True)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = (
-        spark.readStream.format("text")
-        .option("wholetext", True)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .load(folder)
+        reader.load(folder)
         .select(F.col("value"), F.col("_metadata.file_name").alias("file_name"))
     )
     # A final newline ends the last line; it does not start an empty one.
