@@ -84,9 +84,9 @@ class Units(NamedTuple):
         return np.where(self.words[at] == words, self.numbers[at], FREQUENT + endings)
 
 
-def _summed(chunks: DataFrame, count: Callable[[np.ndarray, np.ndarray], np.ndarray], units: Units, size: int) -> np.ndarray:
-    """The sum over all chunks of ``count``, which gets the unit of each training token and of
-    the token before it; a document's first token follows an end."""
+def _summed(chunks: DataFrame, cells: Callable[[np.ndarray, np.ndarray], Iterator[np.ndarray]], units: Units, size: int) -> np.ndarray:
+    """How often each of ``size`` cells is met in all chunks. ``cells`` gets the unit of each
+    training token and of the token before it; a document's first token follows an end."""
     end = int(units.of(np.array([END]).view(np.int64), np.array([0]))[0])
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +96,8 @@ def _summed(chunks: DataFrame, count: Callable[[np.ndarray, np.ndarray], np.ndar
                 held, sizes, tokens, words, endings = (batch.column(c)[k] for c in range(5))
                 own = units.of(words.values.to_numpy(), endings.values.to_numpy())[np.frombuffer(tokens.as_buffer(), "<u4")]
                 own = own[~np.repeat(held.values.to_numpy(zero_copy_only=False), sizes.values.to_numpy())]
-                counts += count(own, np.concatenate([[end], own[:-1]])[: len(own)])
+                for met in cells(own, np.concatenate([[end], own[:-1]])[: len(own)]):
+                    counts += np.bincount(met, minlength=size)
         yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()], pa.binary())], ["counts"])
 
     sums = chunks.select("held_out", "sizes", "tokens", "words", "endings").mapInArrow(total, "counts binary")
@@ -157,14 +158,13 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     width = 2 * CONTEXTS
 
-    def contexts(own: np.ndarray, before: np.ndarray) -> np.ndarray:
-        left = own * width + np.minimum(before, CONTEXTS - 1)
-        right = before * width + CONTEXTS + np.minimum(own, CONTEXTS - 1)
-        return np.bincount(left, minlength=(FREQUENT + ENDINGS) * width) + np.bincount(right, minlength=(FREQUENT + ENDINGS) * width)
+    def contexts(own: np.ndarray, before: np.ndarray) -> Iterator[np.ndarray]:
+        yield own * width + np.minimum(before, CONTEXTS - 1)
+        yield before * width + CONTEXTS + np.minimum(own, CONTEXTS - 1)
 
     seen = _summed(chunks, contexts, units, (FREQUENT + ENDINGS) * width).reshape(-1, width)
     classes = exchange(seen, CLASSES)
-    pairs = _summed(chunks, lambda own, before: np.bincount(classes[before] * CLASSES + classes[own], minlength=CLASSES**2), units, CLASSES**2).reshape(CLASSES, CLASSES)
+    pairs = _summed(chunks, lambda own, before: iter([classes[before] * CLASSES + classes[own]]), units, CLASSES**2).reshape(CLASSES, CLASSES)
 
     # Distinct words of each class: those of each ending, but frequent words by themselves.
     distinct = np.zeros(FREQUENT + ENDINGS)

@@ -122,10 +122,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     groups = connected_components(links)
     placed = met.join(groups, F.col("doc_id") == F.col("id"), "left").select("band", "doc_id", "n", F.coalesce("component_id", "doc_id").alias("part"))
     mixed = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high")
-    open_rows = placed.join(mixed, "band").join(firsts.select("doc_id", "sketch"), "doc_id").withColumn("salts", F.ceil(F.col("n") / PAIR_BLOCK))
-    left = open_rows.select("band", F.pmod(F.xxhash64("doc_id"), "salts").alias("salt"), F.col("doc_id").alias("a"), F.col("part").alias("part_a"), F.col("sketch").alias("sketch_a"))
-    right = open_rows.select("band", F.explode(F.sequence(F.lit(0).cast("long"), F.col("salts") - 1)).alias("salt"), F.col("doc_id").alias("b"), F.col("part").alias("part_b"), F.col("sketch").alias("sketch_b"))
-    across = left.join(right, (left.band == right.band) & (left.salt == right.salt) & (left.part_a < right.part_b) & _may_link(left.sketch_a, right.sketch_b, percent / 100))
+    open_rows = placed.join(mixed, "band").join(firsts.select("doc_id", "sketch", "bands"), "doc_id").withColumn("salts", F.ceil(F.col("n") / PAIR_BLOCK))
+    left = open_rows.select("band", F.pmod(F.xxhash64("doc_id"), "salts").alias("salt"), F.col("doc_id").alias("a"), F.col("part").alias("part_a"), F.col("sketch").alias("sketch_a"), F.col("bands").alias("bands_a"))
+    right = open_rows.select("band", F.explode(F.sequence(F.lit(0).cast("long"), F.col("salts") - 1)).alias("salt"), F.col("doc_id").alias("b"), F.col("part").alias("part_b"), F.col("sketch").alias("sketch_b"), F.col("bands").alias("bands_b"))
+    # A pair counts in the first band that it shares.
+    first = F.coalesce(*(F.when(left.bands_a[k] == right.bands_b[k], left.bands_a[k]) for k in range(BANDS))) == left.band
+    across = left.join(right, (left.band == right.band) & (left.salt == right.salt) & (left.part_a < right.part_b) & first & _may_link(left.sketch_a, right.sketch_b, percent / 100))
     across = across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(stars, ["a", "b"], "left_anti")
     across = saved(_confirmed(saved(across, "candidates"), docs, width, percent), "links")
     if not across.isEmpty():
