@@ -23,6 +23,8 @@ FEATURES = 1 << 18
 FIT_DOCUMENTS = 20_000
 # Features of fewer of them get no weight.
 LEAST_DOCUMENTS = 5
+# Documents whose features the fit widens to 64 bits at a time.
+FIT_BLOCK = 1024
 
 
 class Model(NamedTuple):
@@ -71,9 +73,14 @@ def fit(rated: DataFrame, grades: int, steps: int = 150, ridge: float = 1e-4) ->
     if not len(grade):
         return Model(np.zeros(FEATURES, np.float32), np.zeros(grades - 1))
     lists = [np.frombuffer(x.as_buffer(), "<i4") for chunk in rows["features"].chunks for x in chunk]
-    row, feature = np.repeat(np.arange(len(grade)), [len(x) for x in lists]), np.concatenate(lists)
-    common = np.bincount(feature, minlength=FEATURES) >= LEAST_DOCUMENTS
-    row, feature = row[common[feature]], feature[common[feature]]
+    blocks = []
+    for first in range(0, len(grade), FIT_BLOCK):
+        part = lists[first : first + FIT_BLOCK]
+        blocks.append((slice(first, first + len(part)), np.repeat(np.arange(len(part), dtype=np.int32), [len(x) for x in part]), np.concatenate(part)))
+    del rows, lists
+    common = sum(np.bincount(feature, minlength=FEATURES) for _, _, feature in blocks) >= LEAST_DOCUMENTS
+    for i, (at, row, feature) in enumerate(blocks):
+        blocks[i] = at, row[common[feature]], feature[common[feature]]
 
     above = grade[:, None] > np.arange(grades - 1)
     share = np.clip(above.mean(axis=0), 1e-3, 1 - 1e-3)
@@ -82,7 +89,8 @@ def fit(rated: DataFrame, grades: int, steps: int = 150, ridge: float = 1e-4) ->
     # Both cumulative probabilities around a grade, 1 below the lowest and 0 above the highest.
     for step in range(1, steps + 1):
         weights, thresholds = values[:FEATURES], np.maximum.accumulate(values[FEATURES:])
-        tails = Model(weights, thresholds).tails(np.bincount(row, weights[feature], minlength=len(grade)))
+        scores = np.concatenate([np.bincount(row, weights[feature], minlength=len(grade[at])) for at, row, feature in blocks])
+        tails = Model(weights, thresholds).tails(scores)
         padded = np.pad(tails, ((0, 0), (1, 1)), constant_values=((0, 0), (1, 0)))
         at = np.arange(len(grade))
         likely = np.maximum(padded[at, grade] - padded[at, grade + 1], 1e-9)
@@ -91,7 +99,8 @@ def fit(rated: DataFrame, grades: int, steps: int = 150, ridge: float = 1e-4) ->
         by_threshold = np.zeros_like(padded)
         by_threshold[at, grade] = slope[at, grade] / likely
         by_threshold[at, grade + 1] -= slope[at, grade + 1] / likely
-        gradient = np.concatenate([np.bincount(feature, by_score[row], minlength=FEATURES) / len(grade) + ridge * weights, by_threshold[:, 1:-1].mean(axis=0)])
+        by_weight = sum(np.bincount(feature, by_score[at][row], minlength=FEATURES) for at, row, feature in blocks)
+        gradient = np.concatenate([by_weight / len(grade) + ridge * weights, by_threshold[:, 1:-1].mean(axis=0)])
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         values -= 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
     return Model(values[:FEATURES].astype(np.float32), np.maximum.accumulate(values[FEATURES:]))
