@@ -89,13 +89,15 @@ def count_in_prior_days(
     date: str = "claim_date",
     counted: str = "claim_id",
     out: str = "claims_last_12m",
+    daily: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: rows of the same ``key`` (NULL keys form one group) with non-NULL
     ``counted`` dated 1 to ``days`` days before the row's date, both ends inclusive.
     Same-day rows do not count; an empty span gives 0. A row with NULL date counts all
-    NULL-dated rows of its group, itself included.
+    NULL-dated rows of its group, itself included. ``daily`` gives the counts when they are
+    cheaper to take elsewhere than from ``df``.
     """
-    daily = daily_counts(df, key, date, counted)
+    daily = daily_counts(df, key, date, counted) if daily is None else daily
     w = Window.partitionBy(key).orderBy(F.unix_date(date)).rangeBetween(-days, -1)
     history = daily.select(
         F.col(key).alias("__k"),
@@ -113,6 +115,16 @@ def count_in_prior_days(
     return joined.drop("__k", "__d")
 
 
+def daily_policy_counts(claims: DataFrame, policies: DataFrame) -> DataFrame:
+    """``daily_counts`` of ``attach_policy(claims, policies)`` without that join: a claim
+    stands there once for every row of its policy, and once when there is none."""
+    copies = policies.groupBy("policy_id").agg(F.count(F.lit(1)).alias("__copies"))
+    repeated = F.col("__n") * F.coalesce("__copies", F.lit(1))
+    return daily_counts(claims).join(copies, "policy_id", "left").select(
+        "policy_id", "claim_date", repeated.alias("__n")
+    )
+
+
 _COMPARATORS = {
     ">": lambda c, t: c > t,
     "<": lambda c, t: c < t,
@@ -172,7 +184,7 @@ def enrich_claims(claims: DataFrame, policies: DataFrame,
     365-day history and the risk score and category."""
     df = attach_policy(claims.transform(_flag_missing), policies)
     df = add_timing_features(df)
-    df = count_in_prior_days(df)
+    df = count_in_prior_days(df, daily=daily_policy_counts(claims, policies))
     df = risk_score(df, rules)
     return risk_category(df, bands)
 

@@ -35,8 +35,8 @@ def upsert_from_landing(target: DataFrame, lines: DataFrame, source: str, key: s
 
 
 def change_date(file_name: F.Column) -> F.Column:
-    """The yyyymmdd date at the end of a delivered file's name (before '.csv')."""
-    return F.to_date(F.regexp_extract(file_name, r"(\d{8})\.csv$", 1), "yyyyMMdd")
+    """The yyyymmdd date at the end of a delivered file's name (before '.csv'), else NULL."""
+    return F.try_to_date(F.regexp_extract(file_name, r"(\d{8})\.csv$", 1), "yyyyMMdd")
 
 
 _ATTRS = ["customer_age", "customer_region", "customer_tenure_days"]

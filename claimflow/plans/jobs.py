@@ -1,5 +1,5 @@
-"""Scheduled entry points: the quality run and the report run. Each writes every result
-as its own table and returns (report_name, row_count) of what it wrote."""
+"""Scheduled entry points: the quality run and the report run, which write every result as
+its own table and return (report_name, row_count) of what they wrote, and the nightly load."""
 
 from __future__ import annotations
 
@@ -8,11 +8,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.operators import quality, reports
+from claimflow.operators import landing, merge, quality, reports
+from claimflow.plans.landing import split_delivery
+from claimflow.plans.merge import KEYS
 from claimflow.plans.publish import _star_from, publish_star, read_published
+from claimflow.plans.star import build_star
 from claimflow.schemas import REQUIRED_FIELDS
 from claimflow.session import work_path
-from claimflow.sources.tables import raw_tables
+from claimflow.sources.tables import raw_tables, read_table
+from claimflow.sources.versioned import VersionedTable
 
 
 def _write_and_count(spark: SparkSession, results: Mapping[str, DataFrame], out: str) -> DataFrame:
@@ -73,3 +77,23 @@ def claim_reports_job(spark: SparkSession, base: str, out: str | None = None,
         publish_star(_star_from(spark, base), star_base)
     published = read_published(spark, star_base)
     return _write_and_count(spark, star_reports(published), f"{out.rstrip('/')}/reports")
+
+
+def nightly_delivery_to_star(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Set malformed delivered lines aside, merge the rest into the three raw tables and
+    publish the star from them; returns the published fact.
+
+    ``out`` keeps the merged tables between runs. They and the quarantine are committed
+    together, and merging the same files again changes nothing, so a stopped run is simply
+    repeated."""
+    out = out or work_path(spark, "nightly_delivery")
+    table = VersionedTable(spark, f"{out}/tables")
+    delivered = split_delivery(read_table(spark, base, "landing_lines"), work_path(spark, "delivered"))
+    parts = {"quarantine": delivered["quarantine"]}
+    for source, key in KEYS.items():
+        current = table.read(source) if table.exists() else read_table(spark, base, source)
+        parts[source] = merge.upsert(current, landing.latest_by_key(delivered[source], key), key)
+    table.commit(parts)
+    star = build_star(table.read("policyholders"), table.read("policies"), table.read("claims"))
+    publish_star(star, f"{out}/star")
+    return read_published(spark, f"{out}/star")["fact_claims"]

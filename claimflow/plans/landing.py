@@ -33,15 +33,20 @@ def read_claims_csv(spark: SparkSession, base: str) -> DataFrame:
 def quarantine_malformed_lines(spark: SparkSession, base: str) -> DataFrame:
     """Split delivered lines into a quarantine table and one table of clean rows per source.
 
-    All are written to a fresh folder below the shared one; returns the quarantine as read
-    back. Raises when the written tables don't add up to the delivered data lines."""
-    lines, out = _lines(spark, base), work_path(spark, "delivered")
-    landing.quarantine(lines).write.parquet(f"{out}/quarantine")
-    written = spark.read.parquet(f"{out}/quarantine")
-    total = written.count()
-    for source in RAW:
-        landing.loadable_rows(lines, source).write.parquet(f"{out}/{source}")
-        total += spark.read.parquet(f"{out}/{source}").count()
+    Returns the quarantine as read back."""
+    return split_delivery(_lines(spark, base), work_path(spark, "delivered"))["quarantine"]
+
+
+def split_delivery(lines: DataFrame, out: str) -> dict[str, DataFrame]:
+    """Write ``quarantine`` and the clean rows of each source below the new folder ``out``
+    and read them back. Raises when they don't add up to the delivered data lines."""
+    spark = lines.sparkSession
+    tables = {"quarantine": landing.quarantine(lines)} | {s: landing.loadable_rows(lines, s) for s in RAW}
+    written, total = {}, 0
+    for name, rows in tables.items():
+        rows.write.parquet(f"{out}/{name}")
+        written[name] = spark.read.parquet(f"{out}/{name}")
+        total += written[name].count()
     delivered = landing.file_audit(lines).agg(F.coalesce(F.sum("data_lines"), F.lit(0))).first()[0]
     if total != delivered:
         raise RuntimeError(f"{delivered} data lines were delivered, but {total} written to {out}")

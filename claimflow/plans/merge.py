@@ -13,18 +13,17 @@ from claimflow.session import work_path
 from claimflow.sources.tables import read_table
 from claimflow.sources.versioned import VersionedTable
 
-_KEYS = {"claims": "claim_id", "policyholders": "customer_id", "policies": "policy_id"}
+KEYS = {"claims": "claim_id", "policyholders": "customer_id", "policies": "policy_id"}
 
 
 def merge_into(spark: SparkSession, table_root: str, base: str, source: str) -> DataFrame:
     """Upsert the delivered ``source`` files into the versioned table at ``table_root``
-    (seeded from the raw table of ``base`` on first use) and commit the result. Rerunning
+    (on first use, into the raw table of ``base``) and commit the result. Rerunning
     with the same files commits the same rows."""
     table = VersionedTable(spark, table_root)
-    if not table.exists():
-        table.commit(read_table(spark, base, source))
+    current = table.read() if table.exists() else read_table(spark, base, source)
     merged = merge.upsert_from_landing(
-        table.read(), read_table(spark, base, "landing_lines"), source, _KEYS[source]
+        current, read_table(spark, base, "landing_lines"), source, KEYS[source]
     )
     table.commit(merged)
     return table.read()
@@ -48,15 +47,15 @@ def policies_upsert_from_landing(spark: SparkSession, base: str, out: str | None
 
 def policyholder_history_scd2(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Full policyholder history from the raw table and every delivered change. Files
-    already applied (recorded beside the history) are skipped on a rerun."""
-    root = out or work_path(spark, "policyholder_history")
-    table = VersionedTable(spark, f"{root}/history")
-    applied = VersionedTable(spark, f"{root}/applied_files")
+    already applied (committed together with the history) are skipped on a rerun."""
+    table = VersionedTable(spark, out or work_path(spark, "policyholder_history"))
     lines = read_table(spark, base, "landing_lines")
     changes = landing.loadable_rows(lines, "policyholders")
-    if applied.exists():
-        changes = changes.join(applied.read(), "file_name", "left_anti")
-        current = table.read()
+    files_done = changes.select("file_name").distinct()
+    if table.exists():
+        applied, current = table.read("applied_files"), table.read("history")
+        files_done = files_done.unionByName(applied).distinct()
+        changes = changes.join(applied, "file_name", "left_anti")
         initial = current.filter("is_current").select(
             "customer_id", "customer_age", "customer_region", "customer_tenure_days"
         )
@@ -66,12 +65,8 @@ def policyholder_history_scd2(spark: SparkSession, base: str, out: str | None =
         )
     else:
         history = merge.scd2_history(read_table(spark, base, "policyholders"), changes)
-    table.commit(history)
-    files_done = changes.select("file_name").distinct()
-    if applied.exists():
-        files_done = files_done.unionByName(applied.read()).distinct()
-    applied.commit(files_done)
-    return table.read()
+    table.commit({"history": history, "applied_files": files_done})
+    return table.read("history")
 
 
 def _reanchor(history: DataFrame, current: DataFrame) -> DataFrame:
@@ -91,23 +86,22 @@ def _reanchor(history: DataFrame, current: DataFrame) -> DataFrame:
 
 def incremental_fact_refresh(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Merge delivered claims, then recompute the fact rows of the touched policies only
-    and re-key the rest to the rebuilt claim-type dimension. Writes the refreshed fact
-    and dimension; the result equals a full rebuild on the merged claims."""
-    root = out or work_path(spark, "incremental_fact_refresh")
+    and re-key the rest to the rebuilt claim-type dimension. The refreshed fact and
+    dimension are committed together; the fact equals a full rebuild on the merged claims.
+    ``out`` holds the fact and dimension to refresh; they are built where there are none."""
+    table = VersionedTable(spark, out or work_path(spark, "incremental_fact_refresh"))
     claims = read_table(spark, base, "claims")
     policies = read_table(spark, base, "policies")
     lines = read_table(spark, base, "landing_lines")
-    # The published state before the merge.
-    silver = build_silver_claims(claims, policies)
-    old_dim = star.dim_claim_type(silver)
-    old_fact = star.fact_claims(silver, old_dim)
+    if not table.exists():
+        silver = build_silver_claims(claims, policies)
+        dim = star.dim_claim_type(silver)
+        table.commit({"dim_claim_type": dim, "fact_claims": star.fact_claims(silver, dim)})
+    old_dim, old_fact = table.read("dim_claim_type"), table.read("fact_claims")
     winners = merge.delivered_winners(lines, "claims", "claim_id")
     merged = merge.upsert(claims, winners, "claim_id")
     replaced = dedup_rows(claims).join(winners.select("claim_id"), "claim_id", "left_semi")
     touched = replaced.select("policy_id").unionByName(winners.select("policy_id"))
     fact, dim = merge.refresh_fact(old_fact, old_dim, merged, policies, touched, build_silver_claims)
-    fact_table = VersionedTable(spark, f"{root}/fact_claims")
-    dim_table = VersionedTable(spark, f"{root}/dim_claim_type")
-    dim_table.commit(dim)
-    fact_table.commit(fact)
-    return fact_table.read()
+    table.commit({"dim_claim_type": dim, "fact_claims": fact})
+    return table.read("fact_claims")

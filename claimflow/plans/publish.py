@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow import schemas
+from claimflow.operators.star import fact_claims
 from claimflow.plans.star import Star, build_star
 from claimflow.session import work_path
 from claimflow.sources import files, sinks
@@ -28,28 +29,36 @@ class PublishInterrupted(RuntimeError):
 
 
 def publish_star(star: Star, base: str, stop_after: int | None = None) -> dict[str, str]:
-    """Overwrite ``<base>/<table>`` for the four star tables, then write a manifest naming
-    the run. Every run rewrites all four tables, so rerunning after a failure leaves one
-    consistent set: the dimension and the fact always come from the same completed run.
+    """Overwrite ``<base>/<table>`` for the four star tables.
+
+    A manifest says whether the set is complete, so ``read_published`` never pairs tables of
+    different runs. The fact is keyed to the dimension as written. Rerunning after a failure
+    rewrites all four tables.
     """
     if not base:
         raise ValueError("a base path is required")
-    run_id = uuid.uuid4().hex
+    spark = star.fact_claims.sparkSession
+    manifest, run_id = f"{base.rstrip('/')}/_published.json", uuid.uuid4().hex
+    files.write_text(spark, manifest, json.dumps({"run_id": run_id, "complete": False}), overwrite=True)
     written = {}
     for i, (name, df) in enumerate(star.tables().items()):
         if stop_after is not None and i >= stop_after:
             raise PublishInterrupted(f"stopped after {stop_after} tables")
+        if name == "fact_claims":
+            df = fact_claims(star.silver_claims, spark.read.parquet(written["dim_claim_type"]))
         written.update(sinks.write_parquet({name: df}, base))
-    spark = star.fact_claims.sparkSession
     files.write_text(
-        spark, f"{base.rstrip('/')}/_published.json",
-        json.dumps({"run_id": run_id, "tables": list(written)}), overwrite=True,
+        spark, manifest,
+        json.dumps({"run_id": run_id, "complete": True, "tables": list(written)}), overwrite=True,
     )
     return written
 
 
 def read_published(spark: SparkSession, base: str) -> dict[str, DataFrame]:
-    """The four published star tables."""
+    """The four published star tables; raises when their last publish did not finish."""
+    manifest = f"{base.rstrip('/')}/_published.json"
+    if not files.exists(spark, manifest) or not json.loads(files.read_text(spark, manifest))["complete"]:
+        raise FileNotFoundError(f"no completely published star under {base}")
     return {name: spark.read.parquet(f"{base.rstrip('/')}/{name}") for name in STAR_TABLES}
 
 
@@ -85,10 +94,13 @@ def export_star_jdbc(spark: SparkSession, base: str, out: str | None = None,
                      jdbc_url: str | None = None,
                      jdbc_properties: Mapping[str, str] | None = None) -> DataFrame:
     """Star tables to Parquet and, when a database URL is given, to four database
-    tables. Returns the fact read back from the database when one was written, else from
-    the Parquet output."""
+    tables. Returns the fact read back from the database when a URL is given, else from
+    the Parquet output. Raises when the database could not be written; the Parquet output is
+    complete by then."""
     out = out or work_path(spark, "export_star_jdbc")
     result = export_star(spark, base, out, jdbc_url, jdbc_properties)
+    if result["jdbc_error"]:
+        raise RuntimeError(f"star tables are in {out}, but not in the database: {result['jdbc_error']}")
     parquet_fact = read_published(spark, out)["fact_claims"]
     if not result["jdbc"]:
         return parquet_fact
@@ -115,6 +127,15 @@ def publish_restart_after_failure(spark: SparkSession, base: str, out: str | Non
     return read_published(spark, out)["fact_claims"]
 
 
+def csv_to_star(spark: SparkSession, folders: Mapping[str, str], out: str) -> DataFrame:
+    """Read ``policyholders``, ``policies`` and ``claims`` from headered CSV folders and
+    publish the four star tables below ``out``; returns the fact read back."""
+    raw = {name: sinks.read_csv(spark, folders[name], schema, line_breaks=True)
+           for name, schema in schemas.RAW.items()}
+    publish_star(build_star(raw["policyholders"], raw["policies"], raw["claims"]), out)
+    return read_published(spark, out)["fact_claims"]
+
+
 def write_raw_csv(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Land the three raw tables as headered CSV folders; returns claims read back."""
     out = out or work_path(spark, "write_raw_csv")

@@ -32,6 +32,7 @@ class Star:
     dim_policy: DataFrame
     dim_claim_type: DataFrame
     fact_claims: DataFrame
+    silver_claims: DataFrame
 
     def tables(self) -> dict[str, DataFrame]:
         return {
@@ -51,6 +52,7 @@ def build_star(policyholders: DataFrame, policies: DataFrame, claims: DataFrame)
         dim_policy=star.dim_policy(cleaning.silver_policies(policies)),
         dim_claim_type=dim_type,
         fact_claims=star.fact_claims(silver, dim_type),
+        silver_claims=silver,
     )
 
 
@@ -91,6 +93,13 @@ def fact_claims(spark: SparkSession, base: str) -> DataFrame:
     return star.fact_claims(silver, star.dim_claim_type(silver))
 
 
+def _claims_with_policy(spark: SparkSession, base: str) -> DataFrame:
+    """The rows of the claim fact with their delivered columns only, for reports that need
+    neither history nor risk."""
+    claims, policies = _claims_policies(spark, base)
+    return features.attach_policy(cleaning.dedup_rows(claims), cleaning.dedup_rows(policies))
+
+
 def _fact_and_dim(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     silver = silver_claims(spark, base)
     dim = star.dim_claim_type(silver)
@@ -99,12 +108,12 @@ def _fact_and_dim(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]
 
 def approval_rate(spark: SparkSession, base: str) -> DataFrame:
     """Approved claims as a percentage of all fact rows."""
-    return reports.approval_rate(fact_claims(spark, base))
+    return reports.approval_rate(_claims_with_policy(spark, base))
 
 
 def avg_payout_by_status(spark: SparkSession, base: str) -> DataFrame:
     """Mean amount per decided status."""
-    return reports.avg_payout_by_status(fact_claims(spark, base))
+    return reports.avg_payout_by_status(_claims_with_policy(spark, base))
 
 
 def risk_category_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -120,7 +129,7 @@ def avg_decision_time(spark: SparkSession, base: str) -> DataFrame:
 
 def monthly_claim_trend(spark: SparkSession, base: str) -> DataFrame:
     """Claims per calendar month, in date order."""
-    return reports.monthly_claim_trend(fact_claims(spark, base))
+    return reports.monthly_claim_trend(_claims_with_policy(spark, base))
 
 
 def dedup_claims_by_key(spark: SparkSession, base: str) -> DataFrame:

@@ -57,11 +57,13 @@ def write_csv(tables: Mapping[str, DataFrame], base: str) -> dict[str, str]:
     return paths
 
 
-def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema, line_breaks: bool = False) -> DataFrame:
     """Read headered CSV with a declared schema, permissively: columns bind by position,
-    unparsable or missing cells become NULL, extra fields are dropped, no row is lost."""
+    unparsable or missing cells become NULL, extra fields are dropped, no row is lost.
+    With ``line_breaks`` quoted fields may hold them; each file is then read by one task."""
+    reader = spark.read.option("multiLine", True).option("lineSep", "\n") if line_breaks else spark.read
     return (
-        spark.read.schema(schema)
+        reader.schema(schema)
         .option("header", True)
         .option("mode", "PERMISSIVE")
         .option("dateFormat", "yyyy-MM-dd")
