@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.operators import models
-from claimflow.plans.star import fact_claims, silver_claims
+from claimflow.plans.star import silver_claims
 from claimflow.session import shared_dir, work_path
 from claimflow.sources import files
 from claimflow.sources.tables import read_table
@@ -69,9 +69,7 @@ def fraud_model_scoring(spark: SparkSession, base: str, model_path: str | None =
         train_fraud_model(spark, base, model_path)
     model = PipelineModel.load(f"{model_path}/model")
     features = models.claim_features(silver_claims(spark, base), read_table(spark, base, "policyholders"))
-    fact_scores = fact_claims(spark, base).groupBy("claim_id").agg(F.max("risk_score").alias("risk_score"))
-    scored = models.fraud_probability(model, features.drop("risk_score").join(
-        fact_scores, "claim_id"))
+    scored = models.fraud_probability(model, features)
     result = scored.select("claim_id", "fraud_probability", F.col("risk_score").cast("int"))
     out = out or work_path(spark, "fraud_scores")
     result.write.mode("overwrite").parquet(out)
