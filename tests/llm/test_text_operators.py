@@ -179,6 +179,28 @@ def test_notices_are_found_inside_texts(spark):
     assert license_scan.license_notices(documents(spark, rows), notices.limit(0)).count() == 0
 
 
+def test_licences_of_one_family_are_told_apart(spark):
+    header = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. {}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING"
+    clause = "3. Neither the name of the University nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission. "
+    texts = [
+        (header.format("program", "General", 2), {"GPL-2.0"}), (header.format("program", "General", 3), {"GPL-3.0"}),
+        (header.format("program", "Affero General", 3), {"AGPL-3.0"}), (header.format("program", "Lesser General", 3), {"LGPL-3.0"}),
+        (header.format("library", "Lesser General", "2.1"), {"LGPL-2.1"}), (header.format("program", "General", 7), set()),
+        (header.format("program", "General", 2) + " " + header.format("program", "General", 3), {"GPL-2.0", "GPL-3.0"}),
+        ("This work is licensed under the GNU General Public License, version 2.", {"GPL-2.0"}),
+        (bsd.format(""), {"BSD-2-Clause"}), (bsd.format(clause), {"BSD-3-Clause"}),
+        ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE", {"ISC"}),
+        ("To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.", {"CC0-1.0"}),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", {"CC-BY-SA-4.0"}),
+    ]
+    rows = [(i, f"{sentence(i, 40)} {text} {sentence(i + 100, 40)}") for i, (text, _) in enumerate(texts)]
+    found = {i: set() for i, _ in rows}
+    for row in license_scan.license_notices(documents(spark, rows), spark.createDataFrame(license_scan.NOTICES, "license string, text string")).collect():
+        found[row.doc_id].add(row.license)
+    assert found == {i: expected for i, (_, expected) in enumerate(texts)}
+
+
 @pytest.mark.parametrize("operator", [
     near_duplicates.near_duplicates, repeated_passages.without_repeats, lambda d: mixing.mixture(d, [1]),
     lambda d: class_model.score_texts(d.selectExpr("*", "false AS held_out")),
