@@ -2,19 +2,32 @@
 
 Such a file is nothing but ids of fixed width, with an end-of-document id after each document.
 Blocks of it are searched for that id on their own; a prefix scan over the blocks' counts and
-last hits then gives documents that cross blocks their start and number.
+last hits then gives documents that cross blocks their start and number. ``file_token_counts``
+lets each task read its own blocks, so a file may have any size.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK_IDS = 1 << 20
+# Blocks that one task reads, where there are enough for all cores.
+TASK_BLOCKS = 16
+HITS = pa.schema([("path", pa.string()), ("block", pa.int64()), ("first", pa.int64()), ("n_ids", pa.int64()), ("hits", pa.list_(pa.int64()))])
+HITS_DDL = "path string, block long, first long, n_ids long, hits array<long>"
+
+
+def _block_hits(path: str, block: int, first: int, ids: np.ndarray, end_id: int) -> pa.RecordBatch:
+    hits = np.flatnonzero(ids == end_id) + first
+    return pa.RecordBatch.from_pylist([{"path": path, "block": block, "first": first, "n_ids": len(ids), "hits": hits}], HITS)
 
 
 def separator_hits(files: DataFrame, end_id: int, dtype: str = "<u4", block_ids: int = BLOCK_IDS) -> DataFrame:
@@ -26,24 +39,62 @@ def separator_hits(files: DataFrame, end_id: int, dtype: str = "<u4", block_ids:
             for path, content in zip(batch.column(0), batch.column(1)):
                 ids = np.frombuffer(content.as_buffer(), dtype) if content.is_valid else np.empty(0, dtype)
                 for block, first in enumerate(range(0, len(ids), block_ids)):
-                    part = ids[first : first + block_ids]
-                    hits = np.flatnonzero(part == end_id) + first
-                    yield pa.RecordBatch.from_pylist([{"path": path.as_py(), "block": block, "first": first, "n_ids": len(part), "hits": hits}], schema)
+                    yield _block_hits(path.as_py(), block, first, ids[first : first + block_ids], end_id)
+
+    return files.select("path", "content").mapInArrow(scan, HITS_DDL)
+
+
+def _opened(path: str) -> pa.NativeFile:
+    """The file at ``path``, as Spark names it, for reading at any place."""
+    local = re.sub("^file:(//)?", "", path)
+    files, name = FileSystem.from_uri(local if local.startswith("/") else quote(re.sub("^s3[an]:", "s3:", path), safe=":/@"))
+    return files.open_input_file(name)
+
+
+def range_hits(files: DataFrame, end_id: int, dtype: str = "<u4", block_ids: int = BLOCK_IDS) -> DataFrame:
+    """``separator_hits`` of files given by ``path`` and ``length`` in bytes. The blocks are dealt
+    out to tasks, each of which reads only its own."""
+    width = np.dtype(dtype).itemsize
+    size = block_ids * width
 
-    schema = pa.schema([("path", pa.string()), ("block", pa.int64()), ("first", pa.int64()), ("n_ids", pa.int64()), ("hits", pa.list_(pa.int64()))])
-    return files.select("path", "content").mapInArrow(scan, "path string, block long, first long, n_ids long, hits array<long>")
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                with _opened(row["path"]) as file:
+                    content = file.read_at(min(size, row["length"] - row["block"] * size), row["block"] * size)
+                if len(content) < min(size, row["length"] - row["block"] * size):
+                    raise EOFError(f"{row['path']} is shorter than when it was listed")
+                yield _block_hits(row["path"], row["block"], row["block"] * block_ids, np.frombuffer(content, dtype), end_id)
+
+    blocks = files.where("length > 0").select("path", "length", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("length") - 1) / size))).alias("block"))
+    n = blocks.count()
+    tasks = max(1, min(n, max(files.sparkSession.sparkContext.defaultParallelism, n // TASK_BLOCKS)))
+    return blocks.repartition(tasks).mapInArrow(scan, HITS_DDL)
 
 
 def token_counts(files: DataFrame, end_id: int, dtype: str = "<u4", block_ids: int = BLOCK_IDS) -> DataFrame:
     """Every document of flat token files: ``path``, ``document`` (its number in the file, from
     0), ``start`` and ``n_tokens``, the end id included.
 
-    ``files`` is what Spark's ``binaryFile`` reader returns, so a file may have up to 2 GB. Ids
-    after the last end id are a document of their own that has ``ended`` false; an empty file
-    has no documents.
+    ``files`` is what Spark's ``binaryFile`` reader returns, so a file may have up to 2 GB; this
+    is for stores that only Spark can read, others are for ``file_token_counts``. Ids after the
+    last end id are a document of their own that has ``ended`` false; an empty file has no
+    documents.
     """
+    return _documents(separator_hits(files, end_id, dtype, block_ids))
+
+
+def file_token_counts(spark: SparkSession, path: str, end_id: int, dtype: str = "<u4", block_ids: int = BLOCK_IDS) -> DataFrame:
+    """``token_counts`` of the files at ``path``, of any size, in a file system that all executors
+    reach: a shared folder, HDFS or an object store that Arrow knows."""
+    files = spark.read.format("binaryFile").load(path).select("path", "length")
+    return _documents(range_hits(files, end_id, dtype, block_ids))
+
+
+def _documents(blocks: DataFrame) -> DataFrame:
+    """Documents from the end ids of all blocks."""
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = separator_hits(files, end_id, dtype, block_ids).withColumns({
+    blocks = blocks.withColumns({
         "before": F.coalesce(F.sum(F.size("hits")).over(earlier), F.lit(0)),
         "previous": F.coalesce(F.max(F.array_max("hits")).over(earlier), F.lit(-1)),
         "last": F.lead("block").over(Window.partitionBy("path").orderBy("block")).isNull(),

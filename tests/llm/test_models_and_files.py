@@ -60,6 +60,26 @@ def test_counts_stitch_documents_across_blocks(spark):
     ]
 
 
+def test_blocks_of_one_file_are_read_by_several_tasks(spark, tmp_path):
+    ids = np.array([5, 5, 0, 5, 5, 5, 5, 5, 5, 0, 0, 7], "<u4")
+    (tmp_path / "a b%20c.bin").write_bytes(ids.tobytes())
+    (tmp_path / "empty.bin").write_bytes(b"")
+    found = token_counts.file_token_counts(spark, str(tmp_path), end_id=0, block_ids=4).orderBy("document").collect()
+    assert [(r.document, r.start, r.n_tokens, r.ended) for r in found] == [(0, 0, 3, True), (1, 3, 7, True), (2, 10, 1, True), (3, 11, 1, False)]
+    files = spark.read.format("binaryFile").load(str(tmp_path)).select("path", "length")
+    assert token_counts.range_hits(files, end_id=0, block_ids=1).selectExpr("spark_partition_id()").distinct().count() > 1
+
+
+def test_files_over_two_gigabytes_are_counted(spark, tmp_path):
+    n = (1 << 29) + 1000
+    with open(tmp_path / "large.bin", "wb") as file:  # sparse: all other ids are 0
+        for place in (1 << 20, n - 1):
+            file.seek(4 * place)
+            file.write(np.array([9], "<u4").tobytes())
+    found = token_counts.file_token_counts(spark, str(tmp_path), end_id=9).orderBy("document").collect()
+    assert [(r.start, r.n_tokens, r.ended) for r in found] == [(0, (1 << 20) + 1, True), ((1 << 20) + 1, n - 1 - (1 << 20), True)]
+
+
 def test_pipeline_stages_keep_the_columns(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     counts = [docs.count()]
