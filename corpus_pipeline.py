@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.llm.decontamination import contamination
-from claimflow.llm.mixing import WHITE_SPACE, mixture
+from claimflow.llm.mixing import mixture
 from claimflow.llm.near_duplicates import near_duplicates
 from claimflow.llm.quality import graded, label_model
 from claimflow.llm.tables import saved
@@ -40,15 +40,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, base: str) -> DataFr
 def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Repeat documents as the mix takes them, a row for each time.
 
-    Of at most one document in each source a part is taken: its first words, joined by spaces,
-    with ``n_chars`` to match."""
-    taken = mixture(docs, weights=[5, 2, 1]).where("taken > 0").select("doc_id", "size", "taken")
-    rows = docs.join(taken, "doc_id").withColumn("turn", F.explode(F.sequence(F.lit(1).cast("long"), F.ceil(F.col("taken") / F.col("size")))))
-    words = F.least(F.col("size"), F.col("taken") - (F.col("turn") - 1) * F.col("size")).cast("int")
-    part = F.array_join(F.slice(F.filter(F.split("text", WHITE_SPACE), lambda w: w != ""), 1, words), " ")
-    cut = words < F.col("size")
-    rows = rows.withColumn("text", F.when(cut, part).otherwise(F.col("text")))
-    return rows.withColumn("n_chars", F.when(cut, F.length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
+    Texts stay whole: where the mix takes part of a document, it is taken once more if that brings
+    its source nearer to the target, and else not."""
+    taken = mixture(docs, weights=[5, 2, 1]).select("doc_id", F.expr("(2 * taken + size) div (2 * greatest(size, 1))").alias("times")).where("times > 0")
+    return docs.join(taken, "doc_id").withColumn("turn", F.explode(F.sequence(F.lit(1).cast("long"), F.col("times")))).select(docs.columns)
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 import numpy as np
 
 import corpus_pipeline
-from claimflow.llm import quality, token_counts, vector_duplicates
-from tests.llm.texts import sentence
+from claimflow.llm import mixing, quality, token_counts, vector_duplicates
+from tests.llm.texts import documents, sentence
 
 
 def test_vector_links_equal_all_pairs(spark):
@@ -91,3 +91,13 @@ def test_pipeline_stages_keep_the_columns(spark, sf001):
     assert counts == sorted(counts, reverse=True) and counts[-1] > 0.6 * counts[0]
     mixed = corpus_pipeline.mix_sources(spark, docs, sf001)
     assert mixed.columns == docs.columns
+
+
+def test_mix_takes_whole_documents_nearest_to_the_target(spark):
+    docs = documents(spark, [(i, sentence(i, 20 + 7 * (i % 13))) for i in range(60)] + [(70, None), (71, " ")])
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    assert all(r.text == texts[r.doc_id] for r in mixed)
+    targets = {r.source: r.target for r in mixing.mixture(docs, weights=[5, 2, 1]).collect()}
+    for source, target in targets.items():
+        assert abs(sum(len(r.text.split()) for r in mixed if r.source == source) - target) <= 104 / 2 + 1
