@@ -127,10 +127,11 @@ def publish_restart_after_failure(spark: SparkSession, base: str, out: str | Non
     return read_published(spark, out)["fact_claims"]
 
 
-def csv_to_star(spark: SparkSession, folders: Mapping[str, str], out: str) -> DataFrame:
+def csv_to_star(spark: SparkSession, folders: Mapping[str, str], out: str, line_breaks: bool = True) -> DataFrame:
     """Read ``policyholders``, ``policies`` and ``claims`` from headered CSV folders and
-    publish the four star tables below ``out``; returns the fact read back."""
-    raw = {name: sinks.read_csv(spark, folders[name], schema, line_breaks=True)
+    publish the four star tables below ``out``; returns the fact read back. Where no quoted
+    field holds a line break, ``line_breaks=False`` lets several tasks read a large file."""
+    raw = {name: sinks.read_csv(spark, folders[name], schema, line_breaks=line_breaks)
            for name, schema in schemas.RAW.items()}
     publish_star(build_star(raw["policyholders"], raw["policies"], raw["claims"]), out)
     return read_published(spark, out)["fact_claims"]

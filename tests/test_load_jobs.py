@@ -38,6 +38,25 @@ def test_csv_folders_give_the_same_star(spark, scratch):
         assert as_multiset(df.collect()) == as_multiset(direct[name].collect()), name
 
 
+def test_csv_without_line_breaks_can_be_split(spark, sf001, scratch, monkeypatch):
+    folders = sinks.write_csv({name: df.coalesce(1) for name, df in raw_tables(spark, sf001).items()}, f"{scratch}/csv")
+    read, parts = sinks.read_csv, {}
+
+    def counted(spark, path, *args, **kwargs):
+        df = read(spark, path, *args, **kwargs)
+        parts[path] = df.rdd.getNumPartitions()
+        return df
+
+    monkeypatch.setattr(sinks, "read_csv", counted)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        split = publish.csv_to_star(spark, folders, f"{scratch}/split", line_breaks=False)
+        assert parts[folders["claims"]] > 1
+        assert as_multiset(split.collect()) == as_multiset(publish.csv_to_star(spark, folders, f"{scratch}/whole").collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_nightly_delivery_survives_a_stop_and_a_rerun(spark, sf001, scratch, monkeypatch):
     def stopped(*args, **kwargs):
         raise publish.PublishInterrupted("stopped before publishing")
