@@ -12,16 +12,15 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.llm.tables import saved
-from claimflow.sources.tables import read_table
 
+LEAST_LENGTH = 7
 # Groups of more words are split while their window has several letters.
 GROUP = 1024
 # Small groups share a bucket of about so many words, and an index.
@@ -29,12 +28,11 @@ BUCKET = 1024
 COUNTED_WORDS = 500_000
 
 
-def vocabulary(docs: DataFrame, least_length: int = 7, least_count: int = 2, slip: int = 31) -> DataFrame:
-    """``word``, ``n``: runs of Latin letters in all texts of ``docs`` (``doc_id``, ``text``).
+def vocabulary(docs: DataFrame, least_length: int = LEAST_LENGTH, least_count: int = 2) -> DataFrame:
+    """``word``, ``n``: runs of Latin letters in all texts of ``docs`` (``text``), with A-Z lower-cased.
 
-    Only A-Z are lower-cased. Where ``slip`` divides the CRC-32 of ``<doc_id>:<run>``, the run loses
-    the letter that this number picks, as a typist might; 0 turns that off. Null texts have no
-    words. A null doc_id is written as nothing.
+    Words of fewer letters than ``least_length`` or found less than ``least_count`` times are left out.
+    Null texts have no words.
     """
     runs = re.compile(f"[a-zÀ-ÿ]{{{least_length},}}")
 
@@ -44,23 +42,15 @@ def vocabulary(docs: DataFrame, least_length: int = 7, least_count: int = 2, sli
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = Counter()
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1).cast(pa.large_binary())):
-                if not text.is_valid:
-                    continue
-                found = Counter(runs.findall(text.as_py().lower().decode()))
-                start = crc32(b"%d:" % doc_id.as_py() if doc_id.is_valid else b":")
-                for run, n in found.items():
-                    if slip and (h := crc32(run.encode(), start)) % slip == 0:
-                        run = run[: h % len(run)] + run[h % len(run) + 1 :]
-                    total[run] += n
+            for text in batch.column(0).cast(pa.large_binary()).fill_null(b""):
+                total.update(runs.findall(text.as_py().lower().decode()))
                 if len(total) >= COUNTED_WORDS:
                     yield flush(total)
                     total.clear()
         yield flush(total)
 
-    counts = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(count, "word string, n long")
-    words = counts.groupBy("word").agg(F.sum("n").alias("n"))
-    return words.where((F.length("word") >= least_length) & (F.col("n") >= least_count))
+    counts = docs.select("text").mapInArrow(count, "word string, n long")
+    return counts.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
 
 
 def _windows(words: DataFrame) -> DataFrame:
@@ -192,8 +182,3 @@ def spelling_variants(words: DataFrame, ratio: int = 10) -> DataFrame:
     found = saved(words.join(near, "word", "left").select("word", F.when(fits, F.col("best.form")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(fits, F.col("best.n")).alias("form_n")), "forms")
     ends = roots(found.where("form IS NOT NULL"))
     return found.join(ends, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
-
-
-def document_spellings(spark: SparkSession, base: str) -> DataFrame:
-    """Spelling variants among the words of all ``documents``, with simulated slips."""
-    return spelling_variants(vocabulary(read_table(spark, base, "documents")))

@@ -18,6 +18,8 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from claimflow.llm.tables import saved
+
 BLOCK_IDS = 1 << 20
 # Blocks that one task reads, where there are enough for all cores.
 TASK_BLOCKS = 16
@@ -92,13 +94,17 @@ def file_token_counts(spark: SparkSession, path: str, end_id: int, dtype: str =
 
 
 def _documents(blocks: DataFrame) -> DataFrame:
-    """Documents from the end ids of all blocks."""
-    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumns({
-        "before": F.coalesce(F.sum(F.size("hits")).over(earlier), F.lit(0)),
-        "previous": F.coalesce(F.max(F.array_max("hits")).over(earlier), F.lit(-1)),
-        "last": F.lead("block").over(Window.partitionBy("path").orderBy("block")).isNull(),
-    })
+    """Documents from the end ids of all blocks. The prefix scan over a file's blocks carries their
+    counts and last hits only."""
+    blocks = saved(blocks, "end_ids")
+    in_order = Window.partitionBy("path").orderBy("block")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    sums = blocks.select("path", "block", F.size("hits").alias("n"), F.array_max("hits").alias("final"))
+    scan = sums.select(
+        "path", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),
+        F.coalesce(F.max("final").over(earlier), F.lit(-1)).alias("previous"), F.lead("block").over(in_order).isNull().alias("last"),
+    )
+    blocks = blocks.join(scan, ["path", "block"])
     stop = F.col("first") + F.col("n_ids") - 1
     open_end = F.col("last") & (F.coalesce(F.array_max("hits"), F.lit(-1)) < stop)
     ends = F.when(open_end, F.concat("hits", F.array(stop))).otherwise(F.col("hits"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
-from zlib import crc32
 
 import pytest
 
@@ -71,14 +70,12 @@ def test_spellings_equal_a_comparison_of_all_pairs(spark, monkeypatch, size):
     assert sum(f is not None for f in form.values()) > 50 and root("x" * 60) == "x" * 62
 
 
-def test_vocabulary_counts_runs_with_slips(spark):
+def test_vocabulary_counts_runs_of_letters(spark):
     rows = [*corpus(), (600, "Straßenbahn ÉCOLES écoles naïveté2naïveté x×÷xabcde Iİıſſſabcdefg"), (600, "Straßenbahn"), (None, "bahnhof Bahnhof")]
     expected = Counter()
-    for i, text in rows:
+    for _, text in rows:
         for run in re.findall(r"[A-Za-zÀ-ÿ]+", text or ""):
-            run = re.sub("[A-Z]", lambda m: m[0].lower(), run)
-            h = crc32(f"{'' if i is None else i}:{run}".encode())
-            expected[run[: h % len(run)] + run[h % len(run) + 1 :] if h % 31 == 0 else run] += 1
+            expected[re.sub("[A-Z]", lambda m: m[0].lower(), run)] += 1
     found = {r.word: r.n for r in spelling_variants.vocabulary(documents(spark, rows)).collect()}
     assert found == {w: n for w, n in expected.items() if len(w) >= 7 and n >= 2}
 
