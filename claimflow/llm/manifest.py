@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.llm.tables import broadcast_if_small, saved
+from claimflow.operators.ranking import running_totals
 
 ARITY, LEVELS = 3, 7
 # Slots of an array: what one node stands for after so many levels.
@@ -38,19 +39,6 @@ def digest(texts: list[str]) -> str:
     return sha256("".join(texts).encode()).hexdigest()
 
 
-def running_totals(rows: DataFrame, keys: list[str], **values: Column) -> DataFrame:
-    """``rows`` with, for each name in ``values``, the sum of that value over all rows before it in
-    order of ``keys``. Rows are ranged over tasks, and only the sums of tasks meet in one."""
-    ranged = rows.select("*", *(value.cast("long").alias(f"own_{name}") for name, value in values.items()))
-    ranged = saved(ranged.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("part", F.spark_partition_id()), "ranged")
-    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    within = Window.partitionBy("part").orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
-    parts = ranged.groupBy("part").agg(*(F.sum(f"own_{name}").alias(f"sum_{name}") for name in values))
-    parts = parts.select("part", *(F.coalesce(F.sum(f"sum_{name}").over(earlier), F.lit(0)).alias(f"part_{name}") for name in values))
-    totals = [(F.col(f"part_{name}") + F.coalesce(F.sum(f"own_{name}").over(within), F.lit(0))).alias(name) for name in values]
-    return ranged.join(F.broadcast(parts), "part").select(*rows.columns, *totals)
-
-
 def ranked(entries: DataFrame) -> DataFrame:
     """Leaves in place: ``entries`` (``source``, ``doc_id``, both together once) with ``tree`` (number of
     the source in order, null first), ``size`` (leaves of that tree) and ``position``.
