@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from claimflow.functions.numeric import percent_half_up
 from claimflow.functions.text import title_case
 from claimflow.operators.cleaning import dedup_rows
+from claimflow.operators.joins import broadcast_if_small
 
 # The seven standard claim types and the pivot column each one gets.
 STANDARD_CLAIM_TYPES = {
@@ -202,16 +203,18 @@ def approx_distinct_claimants_by_month(silver: DataFrame, rsd: float = 0.01) ->
 
 def heavy_hitter_policies(claims: DataFrame, support: float = 0.001) -> DataFrame:
     """Policies holding at least ``support`` of all claims with a policy id (repeats
-    included). Counts come from one hash aggregation with map-side combining (each task
-    holds at most its share of distinct policies and spills beyond memory); the total is
-    a scalar of the same scan. Reported counts are exact, well inside any approximate
-    tolerance."""
-    with_policy = claims.filter(F.col("policy_id").isNotNull()).select("policy_id")
-    counts = with_policy.groupBy("policy_id").agg(F.count(F.lit(1)).alias("approx_claims"))
-    # The total is a scalar subquery: computed once and inlined into the filter.
-    total = with_policy.agg(F.count(F.lit(1))).scalar()
-    return counts.filter(F.col("approx_claims") >= total * F.lit(support)).select(
-        "policy_id", "approx_claims"
+    included), none with less than half of that, and approximate counts.
+
+    Each task keeps a sketch of frequent items with a fixed number of counters, and sketches
+    merge, so memory doesn't grow with claims or policies. A count is off by at most 3.5 claims
+    in each ``counters`` - a fifth of ``support`` - so a bar at three quarters of it parts the two."""
+    counters = int(17.5 / support)
+    bar = 0.75 * support
+    with_policy = claims.filter(F.col("policy_id").isNotNull())
+    top = F.expr(f"approx_top_k(policy_id, {int(1 / bar) + 1}, {counters})")
+    found = with_policy.agg(top.alias("top"), F.count(F.lit(1)).alias("total"))
+    return found.select("total", F.inline("top")).filter(F.col("count") >= bar * F.col("total")).select(
+        F.col("item").alias("policy_id"), F.col("count").alias("approx_claims")
     )
 
 
@@ -228,6 +231,7 @@ def stratified_sample(df: DataFrame, stratum: str, fraction: float = 0.01,
     h = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns]), F.lit(scale))
     hashed = df.withColumn("__h", h)
     lowest = hashed.groupBy(F.col(stratum).alias("__s")).agg(F.min("__h").alias("__min"))
+    lowest = broadcast_if_small(lowest)
     joined = hashed.join(lowest, hashed[stratum].eqNullSafe(lowest["__s"]), "inner")
     keep = (F.col("__h") < F.lit(int(fraction * scale))) | (F.col("__h") == F.col("__min"))
     return joined.filter(keep).select(*df.columns)

@@ -21,26 +21,20 @@ def classify_lines(lines: DataFrame, source: str) -> DataFrame:
     CSV cells), ``complete`` (as many fields as the source has columns) and the flags ``is_header`` (line 1, or equal to the file's header after removing a
     byte-order mark and trailing CR), ``is_repeated_header`` and ``is_blank``.
 
-    The file's header comes from a ``file_header`` column when the lines carry one (a
-    streamed file arrives whole, so its header travels with its lines); otherwise each
-    line is joined to line 1 of its file - one row per file on the small side."""
+    Each line is joined to line 1 of its file, one row per file on the small side."""
     lines = lines.filter(F.col("source") == source)
-    if "file_header" in lines.columns:
-        joined = lines.withColumn("__header", csvline.normalize_header(F.col("file_header")))
-        base_cols = [c for c in lines.columns if c != "file_header"]
-    else:
-        headers = lines.filter(F.col("line_no") == 1).select(
-            F.col("file_name").alias("__file"),
-            csvline.normalize_header(F.col("line")).alias("__header"),
-        )
-        joined = lines.join(headers, lines.file_name == headers.__file, "left")
-        base_cols = lines.columns
+    headers = lines.filter(F.col("line_no") == 1).select(
+        F.col("file_name").alias("__file"),
+        csvline.normalize_header(F.col("line")).alias("__header"),
+    )
+    joined = lines.join(headers, lines.file_name == headers.__file, "left")
     normalized = csvline.normalize_header(F.col("line"))
     return joined.select(
-        *base_cols,
+        *lines.columns,
         csvline.strip_line(F.col("line")).alias("text"),
         (F.col("line_no") == 1).alias("is_first"),
-        ((F.col("line_no") != 1) & (normalized == F.col("__header"))).alias("is_repeated_header"),
+        # A file may come without its first line; its other lines are then no headers.
+        ((F.col("line_no") != 1) & F.coalesce(normalized == F.col("__header"), F.lit(False))).alias("is_repeated_header"),
         (csvline.strip_line(F.col("line")) == "").alias("is_blank"),
     ).withColumn("is_header", F.col("is_first") | F.col("is_repeated_header")) \
      .withColumn("parsed", csvline.parse_line(F.col("text"), len(RAW[source].fields))) \
@@ -106,14 +100,27 @@ def quarantine(lines: DataFrame) -> DataFrame:
     )
 
 
+def sorted_lines(lines: DataFrame, source: str) -> DataFrame:
+    """Every line of ``source`` with its typed columns, line_id, file_name, line_no, the reason to
+    quarantine it (else NULL) and its ``outcome``: clean, quarantined or skipped (headers and
+    blank lines)."""
+    classified = classify_lines(lines, source)
+    is_data = ~F.col("is_header") & ~F.col("is_blank")
+    outcome = F.when(~is_data, "skipped").when(F.col("reason").isNotNull(), "quarantined").otherwise("clean")
+    return classified.withColumn("reason", F.when(is_data, quarantine_reason(RAW[source]))).select(
+        *_typed_columns(RAW[source]), "line_id", "file_name", "line_no", "reason", outcome.alias("outcome")
+    )
+
+
+def clean_rows(sorted_rows: DataFrame, source: str) -> DataFrame:
+    """The typed rows of ``sorted_lines`` that load, with file_name and line_no."""
+    return sorted_rows.filter("outcome = 'clean'").select(*RAW[source].names, "file_name", "line_no")
+
+
 def loadable_rows(lines: DataFrame, source: str) -> DataFrame:
     """Typed rows of the data lines of ``source`` that are neither headers, blank nor
     quarantined, with file_name and line_no."""
-    classified = classify_lines(lines, source)
-    checked = classified.withColumn("is_data", ~F.col("is_header") & ~F.col("is_blank")) \
-        .withColumn("reason", quarantine_reason(RAW[source]))
-    clean = checked.filter(F.col("is_data") & F.col("reason").isNull())
-    return clean.select(*_typed_columns(RAW[source]), "file_name", "line_no")
+    return clean_rows(sorted_lines(lines, source), source)
 
 
 def file_audit(lines: DataFrame) -> DataFrame:

@@ -6,6 +6,9 @@ parameters (k centroids, a tree ensemble), never rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -121,12 +124,14 @@ NUMERIC_FEATURES = [
 CATEGORICAL_FEATURES = ["policy_type", "claim_type"]
 
 
-def latest_review_labels(reviews: DataFrame) -> DataFrame:
-    """is_fraud of each claim's latest review (greatest review_date, then review_id)."""
-    best = reviews.groupBy("claim_id").agg(
-        F.max(F.struct("review_date", "review_id", "is_fraud")).alias("__r")
-    )
-    return best.select("claim_id", F.col("__r.is_fraud").cast("int").alias("label"))
+def latest_review_labels(reviews: DataFrame, cutoffs: Sequence[date] = ()) -> DataFrame:
+    """``label``: is_fraud of each claim's latest review (greatest review_date, then review_id), and
+    ``label_0`` and so on: the same from reviews dated up to each of ``cutoffs``, else NULL."""
+    review = F.struct("review_date", "review_id", "is_fraud")
+    latest = [F.max(review), *(F.max(F.when(F.col("review_date") <= F.lit(day), review)) for day in cutoffs)]
+    names = ["label", *(f"label_{i}" for i in range(len(cutoffs)))]
+    best = reviews.groupBy("claim_id").agg(*(value.alias(name) for name, value in zip(names, latest)))
+    return best.select("claim_id", *(F.col(f"{name}.is_fraud").cast("int").alias(name) for name in names))
 
 
 def claim_features(silver: DataFrame, policyholders: DataFrame) -> DataFrame:

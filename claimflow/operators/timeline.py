@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.operators.cleaning import dedup_rows
+from claimflow.operators.joins import broadcast_if_small
 
 def _dated_claims(claims: DataFrame) -> DataFrame:
     return dedup_rows(claims).filter(F.col("policy_id").isNotNull() & F.col("claim_date").isNotNull())
@@ -97,6 +98,7 @@ def amount_outliers_by_type(claims: DataFrame, threshold: float = 4.0) -> DataFr
         F.avg(F.col("claim_amount").cast("double")).alias("__mean"),
         F.stddev_samp(F.col("claim_amount").cast("double")).alias("__sd"),
     ).filter(F.col("__sd").isNotNull() & (F.col("__sd") > 0))
+    stats = broadcast_if_small(stats)
     joined = rows.join(stats, rows.claim_type.eqNullSafe(stats.__t))
     z = (F.col("claim_amount").cast("double") - F.col("__mean")) / F.col("__sd")
     return joined.select("claim_id", "claim_type", "claim_amount", z.alias("z")).filter(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,19 +40,23 @@ def quarantine_malformed_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def split_delivery(lines: DataFrame, out: str) -> dict[str, DataFrame]:
-    """Write ``quarantine`` and the clean rows of each source below the new folder ``out``
-    and read them back. Raises when they don't add up to the delivered data lines."""
+    """Sort each delivered line once, into clean rows by source and a ``quarantine``, written
+    below the new folder ``out`` and read back. Raises when a line is missing there."""
     spark = lines.sparkSession
-    tables = {"quarantine": landing.quarantine(lines)} | {s: landing.loadable_rows(lines, s) for s in RAW}
-    written, total = {}, 0
-    for name, rows in tables.items():
-        rows.write.parquet(f"{out}/{name}")
-        written[name] = spark.read.parquet(f"{out}/{name}")
-        total += written[name].count()
-    delivered = landing.file_audit(lines).agg(F.coalesce(F.sum("data_lines"), F.lit(0))).first()[0]
+    written, held = {}, []
+    for source in RAW:
+        rows = landing.sorted_lines(lines, source)
+        rows.write.partitionBy("outcome").parquet(f"{out}/{source}")
+        written[source] = spark.read.schema(rows.schema).parquet(f"{out}/{source}")
+        held.append(written[source].filter("outcome = 'quarantined'").select(
+            "line_id", F.lit(source).alias("source"), "file_name", "line_no", "reason"))
+    delivered, total = lines.count(), sum(rows.count() for rows in written.values())
     if total != delivered:
-        raise RuntimeError(f"{delivered} data lines were delivered, but {total} written to {out}")
-    return written
+        raise RuntimeError(f"{delivered} lines were delivered, but {total} written to {out}")
+    reduce(DataFrame.unionByName, held).write.parquet(f"{out}/quarantine")
+    return {"quarantine": spark.read.parquet(f"{out}/quarantine")} | {
+        source: landing.clean_rows(rows, source) for source, rows in written.items()
+    }
 
 
 def landing_file_audit(spark: SparkSession, base: str) -> DataFrame:

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from claimflow.operators import landing, merge, star
 from claimflow.operators.cleaning import dedup_rows
-from claimflow.plans.star import build_silver_claims
+from claimflow.operators.history import with_version
+from claimflow.plans.star import build_silver_claims, silver_claims
+from claimflow.schemas import FACT_CLAIMS_COLUMNS
 from claimflow.session import work_path
+from claimflow.sources.monthly import MonthlyTable
 from claimflow.sources.tables import read_table
 from claimflow.sources.versioned import VersionedTable
 
@@ -105,3 +108,43 @@ def incremental_fact_refresh(spark: SparkSession, base: str, out: str | None = N
     fact, dim = merge.refresh_fact(old_fact, old_dim, merged, policies, touched, build_silver_claims)
     table.commit({"dim_claim_type": dim, "fact_claims": fact})
     return table.read("fact_claims")
+
+
+def claims_with_policyholder_version(spark: SparkSession, base: str) -> DataFrame:
+    """Each enriched claim with its policyholder's attributes as recorded on the claim date."""
+    columns = ["claim_id", "policy_id", "customer_id", "claim_date", "claim_amount", "claim_status"]
+    return with_version(silver_claims(spark, base).select(*columns), policyholder_history_scd2(spark, base))
+
+
+def _monthly_fact(claims: DataFrame, policies: DataFrame) -> DataFrame:
+    """The claim fact with its type as text, which no new type renumbers, and its claim month."""
+    columns = ["claim_type" if c == "claim_type_id" else c for c in FACT_CLAIMS_COLUMNS]
+    return build_silver_claims(claims, policies).select(*columns, F.trunc("claim_date", "month").cast("date").alias("claim_month"))
+
+
+def fact_by_month_refresh(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Merge delivered claims and bring the claim fact, stored by claim month, up to date.
+
+    Only policies of replaced and inserted claims are computed again, and only months in which their
+    rows differ are written. ``out`` holds the stored fact between runs; it is built from the raw
+    tables where there is none."""
+    table = MonthlyTable(spark, out or work_path(spark, "fact_by_month"), "claim_month")
+    claims, policies = read_table(spark, base, "claims"), read_table(spark, base, "policies")
+    if not table.exists():
+        fact = _monthly_fact(claims, policies)
+        table.replace(fact, [r[0] for r in fact.select("claim_month").distinct().collect()])
+    winners = merge.delivered_winners(read_table(spark, base, "landing_lines"), "claims", "claim_id")
+    merged = merge.upsert(claims, winners, "claim_id")
+    replaced = dedup_rows(claims).join(winners.select("claim_id"), "claim_id", "left_semi")
+    touched = replaced.select("policy_id").union(winners.select("policy_id")).distinct().withColumnRenamed("policy_id", "touched_id").checkpoint()
+    of_touched = lambda rows, how: rows.join(touched, rows.policy_id.eqNullSafe(touched.touched_id), how)
+    stored = table.read().drop("month_rewritten")
+    fresh = _monthly_fact(of_touched(merged, "left_semi"), of_touched(policies, "left_semi")).checkpoint()
+    signed = fresh.withColumn("sign", F.lit(1)).union(of_touched(stored, "left_semi").withColumn("sign", F.lit(-1)))
+    differing = signed.groupBy(*fresh.columns).agg(F.sum("sign").alias("more")).where("more <> 0")
+    # Months are few: the calendar bounds them.
+    months = differing.select("claim_month").distinct()
+    changed = [r[0] for r in months.collect()]
+    in_changed = F.coalesce(F.col("claim_month").cast("string"), F.lit("none")).isin([str(m) if m else "none" for m in changed])
+    table.replace(fresh.union(of_touched(stored, "left_anti")).where(in_changed), changed)
+    return table.read()

@@ -141,4 +141,4 @@ def write_raw_csv(spark: SparkSession, base: str, out: str | None = None) -> Dat
     """Land the three raw tables as headered CSV folders; returns claims read back."""
     out = out or work_path(spark, "write_raw_csv")
     paths = sinks.write_csv(raw_tables(spark, base), out)
-    return sinks.read_csv(spark, paths["claims"], schemas.CLAIMS)
+    return sinks.read_csv(spark, paths["claims"], schemas.CLAIMS, line_breaks=True)

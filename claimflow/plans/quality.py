@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimflow.operators import quality
-from claimflow.plans.star import silver_claims
+from claimflow.operators.reconciliation import check_balance, claim_balance
+from claimflow.plans.star import fact_claims, silver_claims
 from claimflow.schemas import ID_COLUMN, REQUIRED_FIELDS
+from claimflow.session import work_path
 from claimflow.sources.tables import raw_tables, read_table
 
 
@@ -76,3 +78,13 @@ def policies_without_claims(spark: SparkSession, base: str) -> DataFrame:
     return quality.policies_without_claims(
         read_table(spark, base, "policies"), read_table(spark, base, "claims")
     )
+
+
+def claims_to_fact_reconciliation(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Balance of rows and money from raw claims to the claim fact; raises when it doesn't add up."""
+    out = out or work_path(spark, "claim_balance")
+    balance = claim_balance(read_table(spark, base, "claims"), read_table(spark, base, "policies"), fact_claims(spark, base))
+    balance.write.mode("overwrite").parquet(out)
+    balance = spark.read.parquet(out)
+    check_balance(balance)
+    return balance

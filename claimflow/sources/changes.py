@@ -1,4 +1,4 @@
-"""Keyed tables kept as appended changes, for streams that update a few keys at a time.
+"""Tables kept as batches of a stream, and keyed ones of which a batch updates a few keys.
 
 Each micro-batch writes only the rows that it changed; reading takes the latest row of each key.
 Now and then a batch also writes a snapshot, so that reading never goes through all changes.
@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from claimflow.sources import files
 
 
-class ChangeTable:
-    def __init__(self, spark: SparkSession, root: str, key: str, snapshot_every: int = 50):
+class BatchTable:
+    """Rows that each micro-batch adds."""
+
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.key = key
-        self.snapshot_every = snapshot_every
 
     def _batches(self, kind: str, after: int = -1) -> list[int]:
         """Completely written batches of ``kind`` later than ``after``, in order."""
@@ -32,8 +32,28 @@ class ChangeTable:
         return self.spark.read.option("basePath", folder).parquet(*[f"{folder}/batch={b}" for b in batches])
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        """Write the new rows of the keys that micro-batch ``batch`` changed."""
+        """Write the rows of micro-batch ``batch``."""
         rows.write.mode("overwrite").parquet(f"{self.root}/changes/batch={batch}")
+
+    def read(self) -> DataFrame:
+        """The rows of all complete batches."""
+        batches = self._batches("changes")
+        if not batches:
+            raise FileNotFoundError(f"no complete batch under {self.root}")
+        return self._read("changes", batches).drop("batch")
+
+
+class ChangeTable(BatchTable):
+    """The latest row of each ``key``; batches write those that they changed."""
+
+    def __init__(self, spark: SparkSession, root: str, key: str, snapshot_every: int = 50):
+        super().__init__(spark, root)
+        self.key = key
+        self.snapshot_every = snapshot_every
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Write the new rows of the keys that micro-batch ``batch`` changed."""
+        super().append(rows, batch)
         if (batch + 1) % self.snapshot_every == 0:
             self.read().write.mode("overwrite").parquet(f"{self.root}/snapshots/batch={batch}")
 

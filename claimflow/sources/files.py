@@ -49,9 +49,3 @@ def read_text(spark: SparkSession, path: str) -> str:
         return "\n".join(lines)
     finally:
         stream.close()
-
-
-def delete(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library created itself in the same run."""
-    fs, p = _fs(spark, path)
-    fs.delete(p, True)

@@ -112,3 +112,19 @@ def test_dirty_lines(spark):
     audit = landing.file_audit(lines).collect()[0]
     assert (audit.total_lines, audit.header_lines, audit.blank_lines, audit.data_lines,
             audit.quarantined_lines, audit.has_bom, audit.crlf_lines) == (9, 2, 1, 6, 4, True, 2)
+
+
+def test_no_line_is_lost(spark, scratch):
+    """A file that comes without its first line loads; a line of an unknown source stops the job."""
+    from claimflow.plans.landing import split_delivery
+    from claimflow.schemas import LANDING_LINES
+
+    lines = spark.createDataFrame([*DIRTY, (10, "claims", "d_20260702.csv", 2, "K9,P1,2024-01-02,,1.50,Approved,Fire"), (11, "claims", "d_20260702.csv", 3, "K8,P1")], LANDING_LINES)
+    split = split_delivery(lines, f"{scratch}/split")
+    assert {(r.claim_id, r.line_no) for r in split["claims"].collect()} == {("K1", 2), ("K4", 6), ("K9", 2)}
+    assert {r.line_id for r in split["quarantine"].collect()} == {3, 5, 7, 9, 11}
+    assert split["policies"].count() == 0
+    audit = {r.file_name: (r.total_lines, r.data_lines) for r in landing.file_audit(lines).collect()}
+    assert audit["d_20260702.csv"] == (2, 2)
+    with pytest.raises(RuntimeError, match="12 lines were delivered"):
+        split_delivery(lines.union(lines.limit(1).selectExpr("line_id", "'other'", "file_name", "line_no", "line")), f"{scratch}/lost")
