@@ -9,6 +9,7 @@ similar enough. What remains is confirmed on the full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 from math import exp
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.llm.components import connected_components
-from claimflow.llm.tables import saved
+from claimflow.llm.tables import broadcast_if_small, saved
 from claimflow.llm.text import byte_runs, list_column, mix, shingle_hashes
 from claimflow.sources.tables import read_table
 
@@ -28,6 +29,10 @@ BANDS, ROWS = 32, 4
 SAMPLES, SKETCH_BITS = 512, 1024
 SLACK = 0.09
 PAIR_BLOCK = 2000
+# Another turn follows while one in so many of a turn's pairs is a link.
+TURN_LINKS = 10
+# Texts with more copies than this are few enough to be broadcast.
+COPIES = 1000
 _FACTORS = np.random.default_rng(11).integers(0, 2**63, SAMPLES, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -99,44 +104,59 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     included) and ``kept`` (it is that one). A text without words, or null, links with nothing.
     Rows without a doc_id are left out; repeated rows come back repeated.
 
-    Documents of equal sets count as one. In each band group all documents are compared with
-    the one that meets most others, as an original does among its copies; only pairs still in
-    different components are then compared with each other. Large groups are salted.
+    Documents of equal sets count as one. In each band group all documents are compared with one of
+    them, at first the one that meets most others, as an original does among its copies. While many
+    of these pairs are links, groups that are still in several parts take another turn with another
+    document. Only what then still lies in different parts is compared pair by pair. Large groups
+    are salted.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     signed = saved(_signatures(docs, width), "signatures")
-    classes = signed.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
+    classes = saved(signed.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("members")), "equal_sets")
     firsts = saved(signed.where("n_shingles > 0").join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "distinct_sets")
     banded = firsts.select("doc_id", F.explode("bands").alias("band"))
     sizes = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     met = saved(banded.join(sizes, "band"), "band_groups")
     sketch = lambda side: firsts.select(F.col("doc_id").alias(side), F.col("sketch").alias(f"sketch_{side}"))
-
-    popular = met.groupBy("doc_id").agg(F.sum("n").alias("company"))
-    centres = met.join(popular, "doc_id").groupBy("band").agg(F.max(F.struct("company", (-F.col("doc_id")).alias("back"))).alias("top"))
-    stars = met.join(centres, "band").select((-F.col("top.back")).alias("a"), F.col("doc_id").alias("b")).where("a <> b")
-    stars = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    stars = saved(stars.join(sketch("b"), "b").join(sketch("a"), "a").where(_may_link(F.col("sketch_a"), F.col("sketch_b"), percent / 100)).select("a", "b"), "candidates")
-    links = saved(_confirmed(stars, docs, width, percent), "links")
-
-    groups = connected_components(links)
-    placed = met.join(groups, F.col("doc_id") == F.col("id"), "left").select("band", "doc_id", "n", F.coalesce("component_id", "doc_id").alias("part"))
-    mixed = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high")
-    open_rows = placed.join(mixed, "band").join(firsts.select("doc_id", "sketch", "bands"), "doc_id").withColumn("salts", F.ceil(F.col("n") / PAIR_BLOCK))
+    ordered = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
+
+    company = met.groupBy("doc_id").agg(F.sum("n").alias("rank"))
+    open_rows = met.withColumn("part", F.col("doc_id"))
+    tried = links = docs.sparkSession.createDataFrame([], "a long, b long")
+    for turn in count():
+        ranked = open_rows.withColumn("rank", F.xxhash64(F.lit(turn), "doc_id")) if turn else open_rows.join(company, "doc_id")
+        centres = ranked.groupBy("band").agg(F.max(F.struct("rank", (-F.col("doc_id")).alias("back"), "part")).alias("top"))
+        stars = open_rows.join(centres, "band").where("part <> top.part").select((-F.col("top.back")).alias("a"), F.col("doc_id").alias("b"))
+        stars = stars.select(ordered).distinct().join(sketch("b"), "b").join(sketch("a"), "a").where(_may_link(F.col("sketch_a"), F.col("sketch_b"), percent / 100))
+        stars = saved(stars.select("a", "b").join(tried, ["a", "b"], "left_anti"), "candidates")
+        found = saved(_confirmed(stars, docs, width, percent), "links")
+        tried, links = tried.union(stars), links.union(found)
+        groups = connected_components(links)
+        placed = met.join(groups, F.col("doc_id") == F.col("id"), "left").select("band", "doc_id", "n", F.coalesce("component_id", "doc_id").alias("part"))
+        mixed = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high").select("band")
+        open_rows = saved(placed.join(mixed, "band"), "open_groups")
+        if TURN_LINKS * found.count() <= stars.count() or open_rows.isEmpty():
+            break
+
+    open_rows = open_rows.join(firsts.select("doc_id", "sketch", "bands"), "doc_id").withColumn("salts", F.ceil(F.col("n") / PAIR_BLOCK))
     left = open_rows.select("band", F.pmod(F.xxhash64("doc_id"), "salts").alias("salt"), F.col("doc_id").alias("a"), F.col("part").alias("part_a"), F.col("sketch").alias("sketch_a"), F.col("bands").alias("bands_a"))
     right = open_rows.select("band", F.explode(F.sequence(F.lit(0).cast("long"), F.col("salts") - 1)).alias("salt"), F.col("doc_id").alias("b"), F.col("part").alias("part_b"), F.col("sketch").alias("sketch_b"), F.col("bands").alias("bands_b"))
     # A pair counts in the first band that it shares.
     first = F.coalesce(*(F.when(left.bands_a[k] == right.bands_b[k], left.bands_a[k]) for k in range(BANDS))) == left.band
     across = left.join(right, (left.band == right.band) & (left.salt == right.salt) & (left.part_a < right.part_b) & first & _may_link(left.sketch_a, right.sketch_b, percent / 100))
-    across = across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(stars, ["a", "b"], "left_anti")
+    across = across.select(ordered).distinct().join(tried, ["a", "b"], "left_anti")
     across = saved(_confirmed(saved(across, "candidates"), docs, width, percent), "links")
     if not across.isEmpty():
         groups = connected_components(links.union(across))
 
-    classes = classes.join(groups, F.col("first_id") == F.col("id"), "left").select("set_key", F.coalesce("component_id", "first_id").alias("component_id"))
+    classes = classes.join(groups, F.col("first_id") == F.col("id"), "left").select("set_key", "members", F.coalesce("component_id", "first_id").alias("component_id"))
+    classes = saved(classes, "classes")
+    # The documents of a text with very many copies stay where they are.
+    large = broadcast_if_small(classes.where(F.col("members") > COPIES).drop("members"))
+    found = signed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key"))
+    others = found.join(large, "set_key", "left_anti").join(classes.where(F.col("members") <= COPIES).drop("members"), "set_key", "left")
     component = F.coalesce("component_id", "doc_id")
-    grouped = signed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key")).join(classes, "set_key", "left")
-    return grouped.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
+    return found.join(large, "set_key").union(others).select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
 
 
 def document_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
