@@ -25,13 +25,12 @@ from claimflow.llm.tables import saved
 from claimflow.llm.text import affix_hashes, byte_runs, word_hashes
 from claimflow.sources.tables import read_table
 
-CHUNK_TOKENS = 1_250_000
+CHUNK_TOKENS = 600_000
 CLASSES = 48
 # Words clustered by themselves, and groups of endings for all others.
 FREQUENT, ENDINGS = 4096, 4096
 # The most frequent words serve as contexts by themselves, all others as one.
 CONTEXTS = 128
-SWEEPS = 5
 END = np.uint64(1)
 CHUNKS = "chunk long, doc_ids array<long>, held_out array<boolean>, sizes array<int>, tokens binary, words array<long>, endings array<int>, counts array<int>"
 
@@ -105,11 +104,11 @@ def _summed(chunks: DataFrame, cells: Callable[[np.ndarray, np.ndarray], Iterato
     return sums.rdd.map(lambda row: np.frombuffer(row[0], np.int64)).treeAggregate(zero, np.add, np.add)
 
 
-def exchange(counts: np.ndarray, classes: int, sweeps: int = SWEEPS) -> np.ndarray:
+def exchange(counts: np.ndarray, classes: int) -> np.ndarray:
     """Cluster units by ``counts``, a row for each unit and a column for each context.
 
     Starts with the units dealt out by frequency. Each unit in turn leaves its class for the one
-    with which the likelihood of all contexts given the classes is highest.
+    with which the likelihood of all contexts given the classes is highest, until none gains by it.
     """
     gain = lambda x: x * np.log(np.maximum(x, 1))
     place = np.empty(len(counts), np.int64)
@@ -118,8 +117,9 @@ def exchange(counts: np.ndarray, classes: int, sweeps: int = SWEEPS) -> np.ndarr
     sums = np.zeros((classes, counts.shape[1]))
     np.add.at(sums, place, counts)
     sizes = sums.sum(axis=1)
-    for _ in range(sweeps):
-        moved = 0
+    moved = True
+    while moved:
+        moved = False
         for unit in order:
             used = np.flatnonzero(counts[unit])
             own, size = counts[unit, used], counts[unit].sum()
@@ -129,13 +129,15 @@ def exchange(counts: np.ndarray, classes: int, sweeps: int = SWEEPS) -> np.ndarr
             sums[old, used] -= own
             sizes[old] -= size
             there = sums[:, used]
-            best = int(np.argmax((gain(there + own) - gain(there)).sum(axis=1) - gain(sizes + size) + gain(sizes)))
+            likely = (gain(there + own) - gain(there)).sum(axis=1) - gain(sizes + size) + gain(sizes)
+            best = int(np.argmax(likely))
+            # Rounding must not send a unit to and fro.
+            if likely[best] - likely[old] <= 1e-9 * abs(likely[old]):
+                best = old
             sums[best, used] += own
             sizes[best] += size
             place[unit] = best
-            moved += best != old
-        if not moved:
-            break
+            moved |= best != old
     return place
 
 
@@ -172,7 +174,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
         distinct[FREQUENT + ending] = count
     distinct[: len(frequent)] = 1
     np.subtract.at(distinct, [FREQUENT + row["ending"] for row in frequent], 1)
-    discount = once / (once + 2 * twice) if twice else 0.5
+    # Above 0 and below 1 also where no word, or every word, occurs once.
+    discount = (once + 1) / (once + 2 * twice + 2)
     totals = pairs.sum(axis=0)
     unseen = np.log10(np.where(totals > 0, np.maximum(discount * np.bincount(classes, distinct, CLASSES), discount) / np.maximum(totals, 1), 1))
     moves = np.log10((pairs + 1) / (pairs.sum(axis=1, keepdims=True) + CLASSES))

@@ -161,6 +161,13 @@ def test_unigram_base_and_held_out_gain(spark):
         assert row.base_score == pytest.approx(base) and row.score < 0
 
 
+def test_unseen_words_score_finitely_when_no_word_is_single(spark):
+    """Every training text is there twice."""
+    rows = [(i, sentence(i % 30, 50)) for i in range(60)] + [(100, "never-seen words " + sentence(1, 20))]
+    found = by_id(class_model.score_texts(documents(spark, rows).selectExpr("*", "doc_id = 100 AS held_out")))
+    assert all(-1000 < r.score < 0 for r in found.values()) and found[100].n_known == found[100].n_tokens - 2
+
+
 def test_exchange_separates_two_languages():
     import numpy as np
 
