@@ -53,19 +53,22 @@ def phrase_matches(docs: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFr
     """Documents with what they hold of ``phrases`` (from ``item_phrases``).
 
     Returns ``doc_id``, ``words`` and ``matches``, an array of ``start``, ``n``, ``item_ids`` and
-    ``exact``. An exact match is the phrase itself. With ``slop`` above 0 there are proximity
-    matches too: all words of the phrase, in any order, within ``slop`` words around its place.
-    Every row of ``docs`` comes back.
+    ``exact``. An exact match is the phrase itself. With ``slop`` above 0 matches are runs that are up
+    to ``slop`` words longer than the phrase and hold all its words in any order; ``start`` is where
+    the phrase itself begins, or else the first such run. Every row of ``docs`` comes back.
     """
     phrases = saved(phrases.withColumn("phrase_id", F.xxhash64("phrase")), "phrases")
     parts = phrases.select("phrase_id", F.posexplode(F.split("phrase", " ")).alias("offset", "word")).select("phrase_id", "offset", F.lower("word").alias("term"))
     counts = saved(postings(docs, parts.select("term").distinct()).groupBy("term").agg(F.count("*").alias("frequency")), "term_counts")
     ranked = parts.join(counts, "term", "left").groupBy("phrase_id").agg(F.array_sort(F.collect_list(F.struct("frequency", "offset", "term"))).alias("all"), F.count("*").alias("n"), F.count("frequency").alias("found"))
-    anchors = saved(ranked.where("n = found").select("phrase_id", F.least("n", F.lit(ANCHORS)).alias("needed"), F.posexplode(F.slice("all", 1, ANCHORS)).alias("rank", "anchor")).select("phrase_id", "needed", "rank", "anchor.offset", "anchor.term"), "anchors")
+    anchors = saved(ranked.where("n = found").select("phrase_id", "n", F.least("n", F.lit(ANCHORS)).alias("needed"), F.posexplode(F.slice("all", 1, ANCHORS)).alias("rank", "anchor")).select("phrase_id", "n", "needed", "rank", "anchor.offset", "anchor.term"), "anchors")
     index = saved(postings(docs, anchors.select("term").distinct()), "postings")
 
-    starts = index.join(broadcast_if_small(anchors), "term").select("doc_id", "phrase_id", "needed", "rank", (F.col("position") - F.col("offset")).alias("start"))
-    zone = F.floor(F.col("start") / (slop + 1))
+    # Words of a phrase lie at their offsets from its start. In any order they only lie in one run,
+    # and so in one of two zones of that length.
+    start = F.col("position") if slop else F.col("position") - F.col("offset")
+    starts = index.join(broadcast_if_small(anchors), "term").select("doc_id", "phrase_id", "needed", "rank", "n", start.alias("start"))
+    zone = F.floor(F.col("start") / (F.col("n") + slop)) if slop else F.col("start")
     near = starts.withColumn("zone", F.explode(F.array(zone, zone + 1) if slop else F.array(zone)))
     met = near.groupBy("doc_id", "phrase_id", "needed", "zone").agg(F.size(F.collect_set("rank")).alias("met"), F.collect_set(F.when(F.col("rank") == 0, F.col("start"))).alias("starts")).where("met = needed")
     places = met.select("doc_id", "phrase_id", F.explode("starts").alias("start")).distinct().join(broadcast_if_small(phrases), "phrase_id")
@@ -73,11 +76,15 @@ def phrase_matches(docs: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFr
 
     def checked(place: Column) -> Column:
         text = lambda start, n: _lower(F.array_join(F.slice("words", start, n), " "))
-        exact = (place.start > 0) & (text(F.greatest(place.start, F.lit(1)), place.n) == place.phrase)
-        first = F.greatest(place.start - slop, F.lit(1))
-        around = F.split(text(first, place.start + place.n + slop - first), " ")
-        close = F.size(F.array_except(F.split(place.phrase, " "), around)) == 0 if slop else F.lit(False)
-        return F.struct(place.start.alias("start"), place.n.alias("n"), place.item_ids.alias("item_ids"), exact.alias("exact"), close.alias("close"))
+        start, close = place.start, F.lit(False)
+        if slop:
+            run = place.n + slop
+            holds = lambda k: F.size(F.array_except(F.split(place.phrase, " "), F.split(text(k, run), " "))) == 0
+            nearby = F.sequence(F.greatest(place.start - run + 1, F.lit(1)), place.start)
+            found, whole = F.filter(nearby, holds), F.filter(nearby, lambda k: text(k, place.n) == place.phrase)
+            start, close = F.coalesce(F.get(whole, F.lit(0)), F.get(found, F.lit(0)), F.lit(0)), F.size(found) > 0
+        exact = (start > 0) & (text(F.greatest(start, F.lit(1)), place.n) == place.phrase)
+        return F.struct(start.alias("start"), place.n.alias("n"), place.item_ids.alias("item_ids"), exact.alias("exact"), close.alias("close"))
 
     texts = docs.join(places, "doc_id", "left").select("doc_id", _words("text").alias("words"), F.coalesce("places", F.array().cast(places.schema["places"].dataType)).alias("places"))
     return texts.select("doc_id", "words", F.filter(F.transform("places", checked), lambda m: m.exact | m.close).alias("matches"))

@@ -30,8 +30,9 @@ _NAMES = [
     ("ISC", "ISC License"), ("MIT", "MIT License"), ("MPL-1.1", "Mozilla Public License 1.1"), ("MPL-2.0", "Mozilla Public License 2.0"), ("Zlib", "zlib License"),
     *((spdx, f"GNU {name} Public License{form}{version}") for spdx, _, name, version in _GNU for form in (", version ", " v")),
 ]
-_BSD_2 = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
-_BSD_AD = "3. All advertising materials mentioning features or use of this software must display the following acknowledgement: This product includes software developed by the copyright holder."
+# Without the numbers or bullets of its list, which differ from copy to copy.
+_BSD_2 = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
+_BSD_AD = "All advertising materials mentioning features or use of this software must display the following acknowledgement: This product includes software developed by the copyright holder."
 _BSD_NAME = "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
 _BSD_END = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES"
 _MIT = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"
@@ -51,9 +52,10 @@ NOTICES = [
     ("0BSD", f"{_ISC}. {_ISC_END}"),
     ("Apache-2.0", "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."),
     ("BSD-2-Clause", f"{_BSD_2} {_BSD_END}"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("BSD-3-Clause", f"{_BSD_2} 3. {_BSD_NAME} {_BSD_END}"),
-    ("BSD-4-Clause", f"{_BSD_2} {_BSD_AD} 4. {_BSD_NAME} {_BSD_END}"),
+    # All BSD licences begin like this; where no more follows, only the family is known.
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("BSD-3-Clause", f"{_BSD_2} {_BSD_NAME} {_BSD_END}"),
+    ("BSD-4-Clause", f"{_BSD_2} {_BSD_AD} {_BSD_NAME} {_BSD_END}"),
     ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0"),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
     ("CC0-1.0", "Licensed under CC0 1.0"),
@@ -161,8 +163,9 @@ def license_notices(docs: DataFrame, notices: DataFrame, containment: float = 0.
     n_matched = F.size(F.array_intersect("shingles", "template"))
     told = F.forall("telling", lambda words: F.contains(F.concat(F.lit(" "), "passage", F.lit(" ")), F.concat(F.lit(" "), words, F.lit(" "))))
     found = pairs.withColumn("n_matched", n_matched).withColumn("containment", F.col("n_matched") / F.size("template")).where((F.col("containment") >= containment) & told)
-    # Where the notice begins, by most of its shingles: some may also stand elsewhere in the window.
-    shifts = F.array_sort(F.expr("transform(filter(transform(template, (x, k) -> struct(array_position(shingles, x) AS at, k AS k)), s -> s.at > 0), s -> int(s.at - 1 - s.k))"))
+    # Where the notice begins, by most of its first shingles: some may also stand elsewhere in the
+    # window, and later ones shift with every word that a copy has more or less.
+    shifts = F.array_sort(F.expr("slice(transform(filter(transform(template, (x, k) -> struct(array_position(shingles, x) AS at, k AS k)), s -> s.at > 0), s -> int(s.at - 1 - s.k)), 1, 9)"))
     begin = F.col("first_word") + F.element_at(shifts, F.floor(F.size(shifts) / 2).cast("int") + 1)
     found = found.select("doc_id", "license", "first_word", "containment", "n_matched", begin.alias("begin"), F.size("template").alias("length"))
     best = F.max(F.struct("containment", (-F.col("first_word")).alias("back")))

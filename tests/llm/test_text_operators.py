@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter
 
@@ -98,6 +99,21 @@ def test_proximity_matches_allow_other_order(spark):
     assert {i: [m.exact for m in r.matches][:1] for i, r in found.items()} == {1: [False], 2: [True], 3: []}
 
 
+@pytest.mark.parametrize("slop", [1, 3])
+def test_proximity_matches_equal_a_search_of_all_runs(spark, slop):
+    draw = random.Random(slop)
+    texts = [(i, " ".join(draw.choice("abcdefgh") for _ in range(draw.randrange(1, 25)))) for i in range(60)] + [(100, "a j b c d e f g h i"), (101, None), (102, "")]
+    items = [(1, "a b c d e"), (2, "h g"), (3, "a a b"), (4, "a b c d e f g h i j")]
+    expected = {}
+    for i, text in texts:
+        words = (text or "").split()
+        runs = lambda n: (set(words[k : k + n]) for k in range(max(1, len(words) - n + 1)))
+        expected[i] = {item for item, phrase in items if any(set(phrase.split()) <= run for run in runs(len(phrase.split()) + slop))}
+    phrases = decontamination.item_phrases(spark.createDataFrame(items, "item_id long, text string"), 10)
+    found = by_id(decontamination.phrase_matches(documents(spark, texts), phrases, slop=slop))
+    assert {i: {item for m in r.matches for item in m.item_ids} for i, r in found.items()} == expected and expected[100] == {1, 2, 4} | ({3} & expected[100])
+
+
 def test_mix_meets_targets_within_a_word(spark):
     docs = documents(spark)
     rows = mixing.mixture(docs, [5, 2, 1]).collect()
@@ -197,6 +213,8 @@ def test_licences_of_one_family_are_told_apart(spark):
         (header.format("program", "General", 2) + " " + header.format("program", "General", 3), {"GPL-2.0", "GPL-3.0"}),
         ("This work is licensed under the GNU General Public License, version 2.", {"GPL-2.0"}),
         (bsd.format(""), {"BSD-2-Clause"}), (bsd.format(clause), {"BSD-3-Clause"}),
+        (re.sub(r"\d\. R", "* R", bsd.format("")), {"BSD-2-Clause"}), (re.sub(r"\d\. ([RN])", r"(x) \1", bsd.format(clause)), {"BSD-3-Clause"}),
+        (bsd[: bsd.index(" 1.")], {"BSD"}),
         ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE", {"ISC"}),
         ("To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.", {"CC0-1.0"}),
         ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", {"CC-BY-SA-4.0"}),
