@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimflow.operators.cleaning import flag_missing_amount
+
 
 @dataclass(frozen=True)
 class RiskRule:
@@ -182,17 +184,13 @@ def enrich_claims(claims: DataFrame, policies: DataFrame,
                   bands: Sequence[RiskBand] = DEFAULT_BANDS) -> DataFrame:
     """Claims (already deduplicated) enriched with their policy, timing features, the
     365-day history and the risk score and category."""
-    df = attach_policy(claims.transform(_flag_missing), policies)
+    df = attach_policy(flag_missing_amount(claims), policies)
     df = add_timing_features(df)
     df = count_in_prior_days(df, daily=daily_policy_counts(claims, policies))
     df = risk_score(df, rules)
     return risk_category(df, bands)
 
 
-def _flag_missing(claims: DataFrame) -> DataFrame:
-    return claims.withColumn("is_amount_missing", F.col("claim_amount").isNull())
-
-
 SILVER_CLAIMS_COLUMNS = [
     "policy_id", "claim_id", "claim_date", "decision_date", "claim_amount", "claim_status",
     "claim_type", "is_amount_missing", "customer_id", "policy_start_date", "policy_type",

@@ -121,7 +121,6 @@ NUMERIC_FEATURES = [
     "log_policy_age", "log_claims_last_12m", "processing_time_days", "is_amount_missing",
     "customer_age", "log_tenure",
 ]
-CATEGORICAL_FEATURES = ["policy_type", "claim_type"]
 
 
 def latest_review_labels(reviews: DataFrame, cutoffs: Sequence[date] = ()) -> DataFrame:
@@ -136,7 +135,7 @@ def latest_review_labels(reviews: DataFrame, cutoffs: Sequence[date] = ()) -> Da
 
 def claim_features(silver: DataFrame, policyholders: DataFrame) -> DataFrame:
     """One feature row per claim_id from its silver rows and its owner's policyholder
-    row (one row per customer, chosen repeatably). Missing values become -1 / 'NULL'."""
+    row (one row per customer, chosen repeatably). Missing values become 0."""
     per_claim = silver.groupBy("claim_id").agg(
         F.max(F.ln(F.greatest(F.col("claim_amount").cast("double"), F.lit(0.01)))).alias("log_amount"),
         F.min("policy_age_days").alias("policy_age_days"),
@@ -145,9 +144,6 @@ def claim_features(silver: DataFrame, policyholders: DataFrame) -> DataFrame:
         F.max("risk_score").alias("risk_score"),
         F.max(F.col("is_amount_missing").cast("int")).alias("is_amount_missing"),
         F.max("customer_id").alias("customer_id"),
-        F.max("policy_type").alias("policy_type"),
-        F.max("claim_type").alias("claim_type"),
-        F.max("claim_status").alias("claim_status"),
     )
     owners = dedup_by_key(policyholders, ["customer_id"]).select(
         "customer_id", "customer_age", "customer_tenure_days"
@@ -170,7 +166,6 @@ def claim_features(silver: DataFrame, policyholders: DataFrame) -> DataFrame:
     return j.select(
         "claim_id", "risk_score",
         *[F.coalesce(derived[c].cast("double"), F.lit(0.0)).alias(f"n_{c}") for c in NUMERIC_FEATURES],
-        *[F.coalesce(F.col(c), F.lit("NULL")).alias(f"s_{c}") for c in CATEGORICAL_FEATURES],
     )
 
 
