@@ -8,7 +8,7 @@ import pytest
 from claimflow.plans.sql import statements
 from tests.helpers import as_multiset, duckdb_rows, norm_rows
 
-PLAN_MODULES = ["star", "analytics", "quality", "landing", "merge", "publish", "jobs", "models", "synthetic"]
+PLAN_MODULES = ["star", "analytics", "quality", "landing", "merge", "publish", "jobs", "models", "synthetic", "development"]
 ORDERED = {"risk_category_counts", "avg_decision_time", "monthly_claim_trend", "status_distribution",
            "top_policies_by_claim_count", "top_policyholders_by_approved_amount"}
 
