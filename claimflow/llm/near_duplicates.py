@@ -107,8 +107,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     Documents of equal sets count as one. In each band group all documents are compared with one of
     them, at first the one that meets most others, as an original does among its copies. While many
     of these pairs are links, groups that are still in several parts take another turn with another
-    document. Only what then still lies in different parts is compared pair by pair. Large groups
-    are salted.
+    document. Once fewer pairs than rows lie in different parts, they are compared one by one. Large
+    groups are salted.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     signed = saved(_signatures(docs, width), "signatures")
@@ -133,9 +133,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         tried, links = tried.union(stars), links.union(found)
         groups = connected_components(links)
         placed = met.join(groups, F.col("doc_id") == F.col("id"), "left").select("band", "doc_id", "n", F.coalesce("component_id", "doc_id").alias("part"))
-        mixed = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high").select("band")
+        # Pairs of a group's documents that lie in different parts.
+        apart = (F.pow(F.sum("members"), 2) - F.sum(F.pow("members", 2))) / 2
+        mixed = placed.groupBy("band", "part").agg(F.count("*").alias("members")).groupBy("band").agg(apart.alias("apart")).where("apart > 0")
         open_rows = saved(placed.join(mixed, "band"), "open_groups")
-        if TURN_LINKS * found.count() <= stars.count() or open_rows.isEmpty():
+        left_over = open_rows.select("band", "apart").distinct().agg(F.coalesce(F.sum("apart"), F.lit(0))).first()[0]
+        if left_over <= met.count() or TURN_LINKS * found.count() <= stars.count():
             break
 
     open_rows = open_rows.join(firsts.select("doc_id", "sketch", "bands"), "doc_id").withColumn("salts", F.ceil(F.col("n") / PAIR_BLOCK))
