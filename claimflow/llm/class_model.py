@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ CHUNKS = "chunk long, doc_ids array<long>, held_out array<boolean>, sizes array<
 def token_chunks(docs: DataFrame) -> DataFrame:
     """Documents by runs of about ``CHUNK_TOKENS`` tokens, ends included.
 
-    ``words`` has the hash of each distinct token, ``tokens`` places in it as 32-bit integers,
+    ``words`` has the hash of each distinct token, ``tokens`` places in it as packed 32-bit integers,
     ``endings`` the group of each word's ending and ``counts`` its number in training documents.
     """
 
@@ -47,7 +48,7 @@ def token_chunks(docs: DataFrame) -> DataFrame:
         words, first, tokens = np.unique(hashes, return_index=True, return_inverse=True)
         counts = np.bincount(tokens[~np.repeat(held, sizes)], minlength=len(words))
         row = [pa.array([chunk])] + [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in (ids, pa.array(held), pa.array(sizes.astype(np.int32)))]
-        row.append(pa.array([tokens.astype("<u4").tobytes()], pa.binary()))
+        row.append(pa.array([zstandard.compress(tokens.astype("<u4").tobytes(), 1)], pa.binary()))
         row += [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), pa.array(x)) for x in (words.view(np.int64), tails[first].astype(np.int32), counts.astype(np.int32))]
         return pa.RecordBatch.from_arrays(row, ["chunk", "doc_ids", "held_out", "sizes", "tokens", "words", "endings", "counts"])
 
@@ -69,6 +70,10 @@ def token_chunks(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", "held_out").mapInArrow(chunks, CHUNKS)
 
 
+def _places(tokens: pa.BinaryScalar) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(tokens.as_buffer()), "<u4")
+
+
 class Units(NamedTuple):
     """What is clustered: the hashes of frequent words, ascending, and their unit numbers by
     falling frequency; the endings of other words follow."""
@@ -93,15 +98,19 @@ def _summed(chunks: DataFrame, cells: Callable[[np.ndarray, np.ndarray], Iterato
         for batch in batches:
             for k in range(len(batch)):
                 held, sizes, tokens, words, endings = (batch.column(c)[k] for c in range(5))
-                own = units.of(words.values.to_numpy(), endings.values.to_numpy())[np.frombuffer(tokens.as_buffer(), "<u4")]
+                own = units.of(words.values.to_numpy(), endings.values.to_numpy())[_places(tokens)]
                 own = own[~np.repeat(held.values.to_numpy(zero_copy_only=False), sizes.values.to_numpy())]
                 for met in cells(own, np.concatenate([[end], own[:-1]])[: len(own)]):
                     counts += np.bincount(met, minlength=size)
-        yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()], pa.binary())], ["counts"])
+        met = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(counts[met])], ["cell", "n"])
 
-    sums = chunks.select("held_out", "sizes", "tokens", "words", "endings").mapInArrow(total, "counts binary")
-    zero = np.zeros(size, np.int64)
-    return sums.rdd.map(lambda row: np.frombuffer(row[0], np.int64)).treeAggregate(zero, np.add, np.add)
+    # Spark adds up the cells, so a task has one Python process and no sums of other tasks.
+    found = chunks.select("held_out", "sizes", "tokens", "words", "endings").mapInArrow(total, "cell long, n long")
+    sums = found.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(size, np.int64)
+    counts[sums["cell"].to_numpy()] = sums["n"].to_numpy()
+    return counts
 
 
 def exchange(counts: np.ndarray, classes: int) -> np.ndarray:
@@ -185,11 +194,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(len(batch)):
-                ids, held, lengths, tokens, words, endings, found = (batch.column(c)[k] for c in range(7))
+                ids, held, lengths, tokens, words, endings, found, n = (batch.column(c)[k] for c in range(8))
                 known = np.zeros(len(words), np.int64)
                 if found.is_valid:
-                    known[found.values.field("place").to_numpy()] = found.values.field("n").to_numpy()
-                place = np.frombuffer(tokens.as_buffer(), "<u4")
+                    known[found.values.to_numpy()] = n.values.to_numpy()
+                place = _places(tokens)
                 own = classes[units.of(words.values.to_numpy(), endings.values.to_numpy())]
                 emitted = np.where(known > 0, np.log10(np.maximum(known - discount, 1e-9)) - sizes[own], unseen[own])
                 base = np.log10((known + 1) / (n_all + n_words + 1))
@@ -202,8 +211,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"])
 
     places = chunks.select("chunk", F.posexplode("words").alias("place", "word"))
-    known = places.join(vocabulary.select("word", "n"), "word").groupBy("chunk").agg(F.collect_list(F.struct("place", "n")).alias("known"))
-    ready = chunks.join(known, "chunk", "left").select("doc_ids", "held_out", "sizes", "tokens", "words", "endings", "known")
+    known = places.join(vocabulary.select("word", "n"), "word").groupBy("chunk").agg(F.collect_list("place").alias("found"), F.collect_list("n").alias("n"))
+    ready = chunks.join(known, "chunk", "left").select("doc_ids", "held_out", "sizes", "tokens", "words", "endings", "found", "n")
     return ready.mapInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, perplexity double")
 
 

@@ -184,6 +184,13 @@ def test_unseen_words_score_finitely_when_no_word_is_single(spark):
     assert all(-1000 < r.score < 0 for r in found.values()) and found[100].n_known == found[100].n_tokens - 2
 
 
+def test_tokens_are_stored_packed(spark):
+    rows = [(i, sentence(i % 30, 200)) for i in range(60)]
+    chunks = class_model.token_chunks(documents(spark, rows).selectExpr("doc_id", "text", "false AS held_out"))
+    stored, tokens = chunks.selectExpr("sum(length(tokens))", "sum(aggregate(sizes, 0, (x, y) -> x + y))").first()
+    assert 0 < stored < 3 * tokens
+
+
 def test_exchange_separates_two_languages():
     import numpy as np
 
