@@ -18,7 +18,7 @@ from claimflow.plans.development import loss_development_triangle
 from claimflow.schemas import CLAIM_EVENTS
 from claimflow.sources.tables import read_table
 from claimflow.streaming.events import read_event_stream
-from claimflow.streaming.submissions import submission_risk_job
+from claimflow.streaming.submissions import submission_risk_job, submitted_claims
 from tests.helpers import norm_rows
 
 UTC = dt.timezone.utc
@@ -121,3 +121,16 @@ def test_submission_scores_survive_a_restart(spark, scratch, zone):
         assert sorted(tuple(r) for r in found.collect()) == sorted(expected.values())
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_claims_of_a_feed_share_groups(spark, scratch):
+    """Made-up submissions of more claims than there are groups."""
+    spark.range(20_000).selectExpr(
+        "id AS event_id", "concat('c', id) AS claim_id", "concat('p', id) AS policy_id", "'submitted' AS event_type", "'Pending' AS claim_status",
+        "CAST(1 AS decimal(12,2)) AS claim_amount", "TIMESTAMP '2025-01-01' AS event_time", "TIMESTAMP '2025-01-02' AS ingest_time", "'web' AS channel", "CAST(NULL AS string) AS note",
+    ).write.parquet(f"{scratch}/feed")
+    turns = submitted_claims(read_event_stream(spark, f"{scratch}/feed"))
+    query = turns.writeStream.format("parquet").option("path", f"{scratch}/turns").option("checkpointLocation", f"{scratch}/state").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert spark.read.parquet(f"{scratch}/turns").count() == 20_000
+    assert sum(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress[:1]) < 10_000
