@@ -9,14 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.session import work_path
+from claimflow.sources import tables
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a fresh folder of this run and read back."""
-    path = work_path(df.sparkSession, f"llm/{name}")
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return tables.saved(df, f"llm/{name}")
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from claimflow.operators import landing, star
 from claimflow.operators.cleaning import dedup_rows
 from claimflow.schemas import FACT_CLAIMS_COLUMNS, RAW
+from claimflow.sources.tables import saved
 
 def delivered_winners(lines: DataFrame, source: str, key: str) -> DataFrame:
     """Loadable delivered rows of ``source`` with a non-NULL key, one per key: the row of
@@ -30,6 +31,13 @@ def upsert(target: DataFrame, source_rows: DataFrame, key: str) -> DataFrame:
     return kept.unionByName(source_rows.select(*columns))
 
 
+def touched_policies(claims: DataFrame, winners: DataFrame) -> DataFrame:
+    """The policies of claims that ``winners`` replace or insert, each once (column policy_id, NULL
+    meaning the group of claims without a policy)."""
+    replaced = claims.join(winners.select("claim_id"), "claim_id", "left_semi")
+    return replaced.select("policy_id").unionByName(winners.select("policy_id")).distinct()
+
+
 def upsert_from_landing(target: DataFrame, lines: DataFrame, source: str, key: str) -> DataFrame:
     return upsert(target, delivered_winners(lines, source, key), key)
 
@@ -125,17 +133,19 @@ def refresh_fact(old_fact: DataFrame, old_dim: DataFrame, merged_claims: DataFra
     policies of replaced and inserted claims.
     """
     touched = touched_policies.select(F.col("policy_id").alias("__tp")).distinct()
-    # The dimension is rebuilt from the merged claims' distinct types (a cheap distinct).
-    new_silver_types = dedup_rows(merged_claims).select("claim_type")
-    new_dim = star.dim_claim_type(new_silver_types)
     affected_claims = merged_claims.join(
         touched, merged_claims.policy_id.eqNullSafe(touched.__tp), "left_semi"
     )
     affected_policies = policies.join(
         touched, policies.policy_id.eqNullSafe(touched.__tp), "left_semi"
     )
-    recomputed = star.fact_claims(build_silver(affected_claims, affected_policies), new_dim)
+    silver = saved(build_silver(affected_claims, affected_policies), "refreshed_claims")
     kept = old_fact.join(touched, old_fact.policy_id.eqNullSafe(touched.__tp), "left_anti")
+    # The merged claims are those kept and those computed again, so the dimension needs no other rows.
+    kept_types = kept.select("claim_type_id").distinct().join(old_dim, "claim_type_id", "left")
+    types = kept_types.select("claim_type").union(silver.select("claim_type"))
+    new_dim = saved(star.dim_claim_type(types), "refreshed_claim_types")
+    recomputed = star.fact_claims(silver, new_dim)
     rekeyed = (
         kept.join(old_dim.withColumnRenamed("claim_type_id", "__old_id"),
                   kept.claim_type_id == F.col("__old_id"), "left")

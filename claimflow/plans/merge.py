@@ -13,7 +13,7 @@ from claimflow.plans.star import build_silver_claims, silver_claims
 from claimflow.schemas import FACT_CLAIMS_COLUMNS
 from claimflow.session import work_path
 from claimflow.sources.monthly import MonthlyTable
-from claimflow.sources.tables import read_table
+from claimflow.sources.tables import read_table, saved
 from claimflow.sources.versioned import VersionedTable
 
 KEYS = {"claims": "claim_id", "policyholders": "customer_id", "policies": "policy_id"}
@@ -97,14 +97,13 @@ def incremental_fact_refresh(spark: SparkSession, base: str, out: str | None = N
     policies = read_table(spark, base, "policies")
     lines = read_table(spark, base, "landing_lines")
     if not table.exists():
-        silver = build_silver_claims(claims, policies)
-        dim = star.dim_claim_type(silver)
-        table.commit({"dim_claim_type": dim, "fact_claims": star.fact_claims(silver, dim)})
+        # Enriched claims have the types of the raw ones.
+        dim = saved(star.dim_claim_type(claims), "claim_types")
+        table.commit({"dim_claim_type": dim, "fact_claims": star.fact_claims(build_silver_claims(claims, policies), dim)})
     old_dim, old_fact = table.read("dim_claim_type"), table.read("fact_claims")
-    winners = merge.delivered_winners(lines, "claims", "claim_id")
+    winners = saved(merge.delivered_winners(lines, "claims", "claim_id"), "delivered_claims")
     merged = merge.upsert(claims, winners, "claim_id")
-    replaced = dedup_rows(claims).join(winners.select("claim_id"), "claim_id", "left_semi")
-    touched = replaced.select("policy_id").unionByName(winners.select("policy_id"))
+    touched = saved(merge.touched_policies(claims, winners), "touched_policies")
     fact, dim = merge.refresh_fact(old_fact, old_dim, merged, policies, touched, build_silver_claims)
     table.commit({"dim_claim_type": dim, "fact_claims": fact})
     return table.read("fact_claims")

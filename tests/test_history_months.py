@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from claimflow.operators.history import with_version
+from claimflow.plans import merge
 from claimflow.plans.merge import claims_upsert_from_landing, fact_by_month_refresh
 from claimflow.plans.star import build_silver_claims
 from claimflow.sources.monthly import MonthlyTable
@@ -60,3 +62,15 @@ def test_a_month_without_rows_disappears(spark, scratch):
     table.replace(rows.where("n = 3").withColumn("n", F.lit(4)), [dt.date(2025, 1, 1), None])
     assert sorted((r.n, r.month_rewritten) for r in table.read().collect()) == [(2, False), (4, True)]
     assert table.state()["folders"]["2025-02-01"] == kept
+
+
+@pytest.mark.parametrize("refresh", ["incremental_fact_refresh"])
+def test_a_first_build_enriches_each_claim_once(spark, odd, scratch, monkeypatch, refresh):
+    enriched = spark.sparkContext.accumulator(0)
+    met = F.udf(lambda: enriched.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(merge, "build_silver_claims", lambda *tables: build_silver_claims(*tables).where(met()))
+    for name in ("claims", "policies"):
+        read_table(spark, odd, name).write.parquet(f"{scratch}/{name}.parquet")
+    read_table(spark, odd, "landing_lines").limit(0).write.parquet(f"{scratch}/landing_lines.parquet")
+    rows = getattr(merge, refresh)(spark, scratch, out=f"{scratch}/fact").count()
+    assert rows and enriched.value == rows
