@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.operators import landing, merge, star
-from claimflow.operators.cleaning import dedup_rows
 from claimflow.operators.history import with_version
 from claimflow.plans.star import build_silver_claims, silver_claims
 from claimflow.schemas import FACT_CLAIMS_COLUMNS
@@ -130,20 +129,19 @@ def fact_by_month_refresh(spark: SparkSession, base: str, out: str | None = None
     table = MonthlyTable(spark, out or work_path(spark, "fact_by_month"), "claim_month")
     claims, policies = read_table(spark, base, "claims"), read_table(spark, base, "policies")
     if not table.exists():
-        fact = _monthly_fact(claims, policies)
-        table.replace(fact, [r[0] for r in fact.select("claim_month").distinct().collect()])
-    winners = merge.delivered_winners(read_table(spark, base, "landing_lines"), "claims", "claim_id")
+        # The fact has the months of the raw claims, which are read much sooner.
+        months = claims.select(F.trunc("claim_date", "month").cast("date")).distinct()
+        table.replace(_monthly_fact(claims, policies), [r[0] for r in months.collect()])
+    winners = saved(merge.delivered_winners(read_table(spark, base, "landing_lines"), "claims", "claim_id"), "delivered_claims")
     merged = merge.upsert(claims, winners, "claim_id")
-    replaced = dedup_rows(claims).join(winners.select("claim_id"), "claim_id", "left_semi")
-    touched = replaced.select("policy_id").union(winners.select("policy_id")).distinct().withColumnRenamed("policy_id", "touched_id").checkpoint()
+    touched = saved(merge.touched_policies(claims, winners).withColumnRenamed("policy_id", "touched_id"), "touched_policies")
     of_touched = lambda rows, how: rows.join(touched, rows.policy_id.eqNullSafe(touched.touched_id), how)
     stored = table.read().drop("month_rewritten")
-    fresh = _monthly_fact(of_touched(merged, "left_semi"), of_touched(policies, "left_semi")).checkpoint()
+    fresh = saved(_monthly_fact(of_touched(merged, "left_semi"), of_touched(policies, "left_semi")), "refreshed_claims")
     signed = fresh.withColumn("sign", F.lit(1)).union(of_touched(stored, "left_semi").withColumn("sign", F.lit(-1)))
     differing = signed.groupBy(*fresh.columns).agg(F.sum("sign").alias("more")).where("more <> 0")
     # Months are few: the calendar bounds them.
-    months = differing.select("claim_month").distinct()
-    changed = [r[0] for r in months.collect()]
+    changed = [r[0] for r in differing.select("claim_month").distinct().collect()]
     in_changed = F.coalesce(F.col("claim_month").cast("string"), F.lit("none")).isin([str(m) if m else "none" for m in changed])
     table.replace(fresh.union(of_touched(stored, "left_anti")).where(in_changed), changed)
     return table.read()

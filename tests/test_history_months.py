@@ -64,7 +64,7 @@ def test_a_month_without_rows_disappears(spark, scratch):
     assert table.state()["folders"]["2025-02-01"] == kept
 
 
-@pytest.mark.parametrize("refresh", ["incremental_fact_refresh"])
+@pytest.mark.parametrize("refresh", ["fact_by_month_refresh", "incremental_fact_refresh"])
 def test_a_first_build_enriches_each_claim_once(spark, odd, scratch, monkeypatch, refresh):
     enriched = spark.sparkContext.accumulator(0)
     met = F.udf(lambda: enriched.add(1) or True, "boolean").asNondeterministic()
