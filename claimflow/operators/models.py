@@ -19,14 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.operators.cleaning import dedup_by_key
+from claimflow.sources.tables import saved
 
 SEGMENT_FEATURES = ["c_log_amount", "c_processing_days", "c_policy_age_days"]
 
 
 def segment_features(silver: DataFrame) -> DataFrame:
     """ln(amount), processing days and policy age of claims with a positive amount and
-    both durations, each standardised by its population mean and deviation."""
-    rows = silver.filter(
+    both durations, each standardised by its population mean and deviation. The three values
+    are stored once, so that neither these figures nor later reads enrich the claims again."""
+    rows = saved(silver.filter(
         (F.col("claim_amount") > 0)
         & F.col("processing_time_days").isNotNull()
         & F.col("policy_age_days").isNotNull()
@@ -34,7 +36,7 @@ def segment_features(silver: DataFrame) -> DataFrame:
         F.ln(F.col("claim_amount").cast("double")).alias("x0"),
         F.col("processing_time_days").cast("double").alias("x1"),
         F.col("policy_age_days").cast("double").alias("x2"),
-    )
+    ), "segment_values")
     stats = rows.agg(
         *[F.avg(f"x{i}").alias(f"m{i}") for i in range(3)],
         *[F.stddev_pop(f"x{i}").alias(f"s{i}") for i in range(3)],
@@ -82,10 +84,9 @@ def kmeans_segments(silver: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     and no cluster is empty.
 
     Spark ML's k-means|| gives the start; Lloyd rounds (one distributed aggregation each)
-    then run until the total distance stops falling. The standardised points are checkpointed
-    once so the rounds reuse them without growing the lineage.
+    then run until the total distance stops falling.
     """
-    points = segment_features(silver).checkpoint()
+    points = segment_features(silver)
     assembled = VectorAssembler(inputCols=["f0", "f1", "f2"], outputCol="v").transform(points)
     model = KMeans(k=k, seed=seed, featuresCol="v", maxIter=50, tol=0.0).fit(assembled)
     centers = [tuple(float(x) for x in c) for c in model.clusterCenters()]

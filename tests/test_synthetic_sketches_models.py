@@ -125,3 +125,8 @@ def test_fraud_model_quality_and_scoring(spark, sf001, scratch):
     diffs = both.select(F.max(F.abs(trained.fraud_probability - scored.fraud_probability))).first()[0]
     assert diffs is not None and diffs < 1e-12
     assert scored.count() == scored.select("claim_id").distinct().count()
+
+
+def test_segment_values_are_read_from_storage(spark, sf001):
+    files = models.segment_features(silver_claims(spark, sf001)).inputFiles()
+    assert files and not any("claims.parquet" in file for file in files)
