@@ -168,11 +168,14 @@ class SuffixLevels:
 
     @staticmethod
     def _merged(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        hashes, docs = map(np.concatenate, zip(one, other))
-        order = np.argsort(hashes, kind="stable")
-        hashes, docs = hashes[order], docs[order]
-        first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
-        return hashes[first], np.minimum.reduceat(docs, first)
+        """Both levels as one. Only what ``one`` lacks is inserted, an array at a time, since a task
+        holds most of its memory here."""
+        (hashes, docs), (more, more_docs) = one, other
+        at = np.searchsorted(hashes, more)
+        known = hashes[np.minimum(at, len(hashes) - 1)] == more
+        docs[at[known]] = np.minimum(docs[at[known]], more_docs[known])
+        at, more, more_docs = at[~known], more[~known], more_docs[~known]
+        return np.insert(hashes, at, more), np.insert(docs, at, more_docs)
 
 
 def _repeated_windows(chunks: DataFrame, ranges: int) -> DataFrame:

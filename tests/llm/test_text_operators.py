@@ -191,6 +191,25 @@ def test_tokens_are_stored_packed(spark):
     assert 0 < stored < 3 * tokens
 
 
+def test_suffix_levels_merge_in_little_memory():
+    import tracemalloc
+
+    import numpy as np
+
+    draw = np.random.default_rng(1)
+    one, other = (np.unique(draw.integers(0, 1_500_000, 900_000).astype(np.uint64)) for _ in range(2))
+    docs, more = (draw.integers(0, 99, len(x)) for x in (one, other))
+    least = dict(zip(one.tolist(), docs.tolist()))
+    for x, doc in zip(other.tolist(), more.tolist()):
+        least[x] = min(doc, least.get(x, doc))
+    tracemalloc.start()
+    found = repeated_passages.SuffixLevels._merged((one, docs), (other, more))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found[0].tolist() == sorted(least) and found[1].tolist() == [least[x] for x in sorted(least)]
+    assert peak < 35 * (len(one) + len(other)), peak / (len(one) + len(other))
+
+
 def test_exchange_separates_two_languages():
     import numpy as np
 
