@@ -5,7 +5,8 @@ belongs to one anchor inside it, chosen by content alone, so equal windows meet
 anchors. First only the anchors' keys are compared; suffixes are indexed around anchors that
 occur more than once. The index is a family of sorted suffix arrays: documents come in batches by
 rising id, each batch is sorted and scanned against every level of the family, then becomes a
-level itself, and levels of like size merge. Tasks hold a family for one range of anchors each.
+level itself, and levels of like size merge. A task takes one range of anchors at a time and
+splits it by anchor into families of bounded size, of which it holds one at a time.
 """
 
 from __future__ import annotations
@@ -30,9 +31,13 @@ ANCHOR = 20
 # An anchor is chosen among so many places; one window has it at any of them.
 PLACES = WINDOW - ANCHOR + 1
 CHUNK_BYTES = 1 << 20
-# Text whose anchors make one range, so one task's family.
+# Text that is hashed at once.
+PIECE_BYTES = 1 << 16
+# Text whose anchors make one range.
 RANGE_BYTES = 4 << 20
-BATCH_ANCHORS = 25_000
+# Anchors of one family, unless copies of one anchor are more, and of one batch.
+FAMILY_ANCHORS = 50_000
+BATCH_ANCHORS = 10_000
 _BASE = 0xD1342543DE82EF95
 _BYTES = np.random.default_rng(3).integers(1, 2**64, 256, np.uint64)
 
@@ -60,7 +65,14 @@ def window_starts(offsets: np.ndarray) -> np.ndarray:
 
 def find_anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each anchor in order, how many windows in a row it has, and how far into the first of
-    them it lies. A window's anchor is its run of ``ANCHOR`` bytes with the least hash."""
+    them it lies. A window's anchor is its run of ``ANCHOR`` bytes with the least hash. An anchor
+    comes twice if its windows start in two pieces of ``PIECE_BYTES``."""
+    ends = [(a, min(a + PIECE_BYTES + WINDOW - 1, len(data))) for a in range(0, max(len(data), 1), PIECE_BYTES)]
+    spans, backs = zip(*(_piece_anchors(data[a:b], np.clip(offsets, a, b) - a) for a, b in ends))
+    return np.concatenate(spans), np.concatenate(backs)
+
+
+def _piece_anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     starts = window_starts(offsets)
     if not len(starts):
         return np.empty(0, np.uint8), np.empty(0, np.uint8)
@@ -77,6 +89,13 @@ def find_anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return np.diff(np.append(first, len(anchors))).astype(np.uint8), (anchors - starts)[first].astype(np.uint8)
 
 
+def anchor_keys(runs: np.ndarray) -> np.ndarray:
+    """48-bit keys of anchors, given as rows of ``ANCHOR`` bytes. Anchors have the least hashes of
+    their windows, so these are mixed once more; else most keys would fall into the first ranges."""
+    parts = [mix(run_hashes(runs[a : a + 5000], ANCHOR)[:, 0]) >> np.uint64(16) for a in range(0, len(runs), 5000)]
+    return np.concatenate([np.empty(0, np.uint64), *parts])
+
+
 _pack = lambda array: zstandard.ZstdCompressor(level=3).compress(np.ascontiguousarray(array).tobytes())
 _unpack = lambda data, dtype: np.frombuffer(zstandard.ZstdDecompressor().decompress(data), dtype)
 
@@ -98,17 +117,20 @@ def _chunks(docs: DataFrame) -> DataFrame:
 
 
 class Chunk:
-    """A row of ``_chunks`` with its anchors: ``first`` window start, ``spans``, ``at`` and the
-    48-bit ``keys`` of their bytes."""
+    """A row of ``_chunks`` with its anchors: ``place`` of the document, ``first`` window start,
+    ``spans``, ``at`` and the ``keys`` of their bytes."""
 
     def __init__(self, row: dict) -> None:
         self.offsets = np.concatenate([[0], np.cumsum(row["sizes"], dtype=np.int64)])
         self.data = _unpack(row["text"], np.uint8)
         self.spans = _unpack(row["spans"], np.uint8).astype(np.int64)
-        self.first = window_starts(self.offsets)[np.cumsum(self.spans) - self.spans]
+        windows = np.cumsum(np.maximum(np.diff(self.offsets) - WINDOW + 1, 0))
+        number = np.cumsum(self.spans) - self.spans
+        self.place = np.searchsorted(windows, number, "right")
+        self.first = self.offsets[self.place] + number - np.concatenate([[0], windows])[self.place]
         self.at = self.first + _unpack(row["backs"], np.uint8)
         runs = sliding_window_view(self.data, ANCHOR)[self.at] if len(self.at) else np.empty((0, ANCHOR), np.uint8)
-        self.keys = run_hashes(runs, ANCHOR)[:, 0] >> np.uint64(16)
+        self.keys = anchor_keys(runs)
 
 
 def _cuts(keys: np.ndarray, ranges: int) -> np.ndarray:
@@ -132,8 +154,8 @@ def _repeated_keys(chunks: DataFrame, ranges: int) -> DataFrame:
     def repeated(rows: pd.DataFrame) -> pd.DataFrame:
         parts = [np.pad(np.frombuffer(x, np.uint8).reshape(-1, 6), ((0, 0), (0, 2))).view(np.uint64)[:, 0] for x in rows["keys"]]
         together = np.sort(np.concatenate(parts))
-        again = np.unique(together[1:][together[1:] == together[:-1]])
-        return pd.DataFrame({"chunk": rows["chunk"], "range": rows["range"], "flags": [np.packbits(np.isin(part, again, assume_unique=True)).tobytes() for part in parts]})
+        again = np.append(np.unique(together[1:][together[1:] == together[:-1]]), np.uint64(2**64 - 1))
+        return pd.DataFrame({"chunk": rows["chunk"], "range": rows["range"], "flags": [np.packbits(again[np.searchsorted(again, part)] == part).tobytes() for part in parts]})
 
     found = chunks.mapInArrow(keys, "range long, chunk long, keys binary").groupBy("range").applyInPandas(repeated, "chunk long, range long, flags binary")
     return found.groupBy("chunk").agg(F.collect_list(F.struct("range", "flags")).alias("flags"))
@@ -178,6 +200,16 @@ class SuffixLevels:
         return np.insert(hashes, at, more), np.insert(docs, at, more_docs)
 
 
+def _scanned(levels: SuffixLevels, part: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Add the windows of some anchors to ``levels``: each window's anchor, its number there, and
+    whether a smaller document has it too."""
+    spans = part["span"].astype(np.int64)
+    row = np.repeat(np.arange(len(part)), spans)
+    step = np.arange(len(row)) - np.repeat(np.cumsum(spans) - spans, spans)
+    hashes = np.concatenate([run_hashes(part["around"][a : a + 1000], WINDOW) for a in range(0, len(part), 1000)])
+    return row, step, levels.add(hashes[row, PLACES - 1 - part["back"].astype(np.int64)[row] + step], part["doc"][row])
+
+
 def _repeated_windows(chunks: DataFrame, ranges: int) -> DataFrame:
     """``chunk`` and ``found``: packed pairs of a window start and 32 bits, one for each window
     from there on that a document with a smaller id has too."""
@@ -188,7 +220,7 @@ def _repeated_windows(chunks: DataFrame, ranges: int) -> DataFrame:
             for row in batch.to_pylist():
                 chunk = Chunk(row)
                 distinct, key = np.unique(chunk.keys, return_inverse=True)
-                place = np.searchsorted(chunk.offsets, chunk.at, "right") - 1
+                place = chunk.place
                 low, high = np.full(len(distinct), len(chunk.offsets)), np.zeros(len(distinct), np.int64)
                 np.minimum.at(low, key, place)
                 np.maximum.at(high, key, place)
@@ -211,17 +243,17 @@ def _repeated_windows(chunks: DataFrame, ranges: int) -> DataFrame:
     def scan(rows: pd.DataFrame) -> pd.DataFrame:
         parts = [_unpack(x, entry) for x in rows["entries"]]
         sizes, entries = [len(x) for x in parts], np.concatenate(parts)
-        family, bits = SuffixLevels(), np.zeros(len(entries), np.uint32)
-        order = np.argsort(entries["doc"], kind="stable")
-        for k in range(0, len(order), BATCH_ANCHORS):
-            batch = order[k : k + BATCH_ANCHORS]
-            part = entries[batch]
-            spans = part["span"].astype(np.int64)
-            row = np.repeat(np.arange(len(part)), spans)
-            step = np.arange(len(row)) - np.repeat(np.cumsum(spans) - spans, spans)
-            hashes = np.concatenate([run_hashes(part["around"][a : a + 5000], WINDOW) for a in range(0, len(part), 5000)])
-            found = family.add(hashes[row, PLACES - 1 - part["back"].astype(np.int64)[row] + step], part["doc"][row])
-            np.bitwise_or.at(bits, batch[row[found]], np.uint32(1) << step[found].astype(np.uint32))
+        del parts
+        bits = np.zeros(len(entries), np.uint32)
+        families = -(-len(entries) // FAMILY_ANCHORS)
+        family = anchor_keys(entries["around"][:, PLACES - 1 : PLACES - 1 + ANCHOR]) % np.uint64(families)
+        order = np.lexsort([entries["doc"], family])
+        for members in np.split(order, np.searchsorted(family[order], np.arange(1, families, dtype=np.uint64))):
+            levels = SuffixLevels()
+            for k in range(0, len(members), BATCH_ANCHORS):
+                batch = members[k : k + BATCH_ANCHORS]
+                row, step, found = _scanned(levels, entries[batch])
+                np.bitwise_or.at(bits, batch[row[found]], np.uint32(1) << step[found].astype(np.uint32))
         pairs = np.stack([entries["first"].astype(np.uint32), bits], axis=1)
         ends = np.cumsum(sizes)
         parts = [pairs[a:b][bits[a:b] > 0] for a, b in zip(ends - sizes, ends)]

@@ -58,6 +58,27 @@ def test_repeated_passages_equal_window_by_window_removal(spark):
     assert sum(e[1] > 0 for e in expected.values()) >= 15
 
 
+def test_repeated_passages_of_long_texts(spark):
+    import numpy as np
+
+    size = 2 * repeated_passages.PIECE_BYTES + 1000
+    shared, other = (bytes(np.random.default_rng(k).integers(97, 123, size, np.uint8)).decode() for k in (1, 2))
+    rows = [(1, other[:300] + "1" + shared), (2, "2" + shared + "3" + other[:300] + "4"), (3, other[300:])]
+    found = by_id(repeated_passages.without_repeats(documents(spark, rows)))
+    assert {i: (bytes(r.kept).decode(), r.n_spans) for i, r in found.items()} == {1: (rows[0][1], 0), 2: ("234", 2), 3: (other[300:], 0)}
+
+
+def test_ranges_of_anchors_are_of_like_size():
+    import numpy as np
+
+    data, offsets = np.random.default_rng(0).integers(0, 256, 400_000, np.uint8), np.array([0, 150_000, 150_010, 400_000])
+    spans, backs = repeated_passages.find_anchors(data, offsets)
+    pack = repeated_passages._pack
+    chunk = repeated_passages.Chunk({"sizes": np.diff(offsets), "text": pack(data), "spans": pack(spans), "backs": pack(backs)})
+    sizes = np.diff(repeated_passages._cuts(np.sort(chunk.keys), 50))
+    assert sizes.sum() == len(spans) and sizes.max() < 1.5 * sizes.mean(), sizes
+
+
 def test_suffix_levels_know_the_least_document():
     import numpy as np
 
